@@ -99,6 +99,12 @@ def typed_sales(df: DataFrame, keep_position: bool = True) -> DataFrame:
     return s.select(*cols)
 
 
+def typed_sales_from_objects(p: DataFrame) -> DataFrame:
+    """The sales job's four columns for rows already known to be JSON objects."""
+    s = p.select("partition", "offset", J.lenient_struct(F.col("_text"), TYPED_SALE).alias("_s"))
+    return s.select("partition", "offset", *[F.col(f"_s.{f.name}").alias(f.name) for f in TYPED_SALE.fields])
+
+
 def sale_checks(p: DataFrame) -> DataFrame:
     """Add ``_reason``: the first failed sale check, null for a valid sale.
 
@@ -152,7 +158,11 @@ def valid_sales(df: DataFrame) -> DataFrame:
 
 def extract_customers(df: DataFrame) -> DataFrame:
     """Typed customer rows from strict JSON objects of the customers topic."""
-    p = objects_only(filter_topic(df, CUSTOMERS_TOPIC))
+    return customers_from_objects(objects_only(filter_topic(df, CUSTOMERS_TOPIC)))
+
+
+def customers_from_objects(p: DataFrame) -> DataFrame:
+    """Customer columns of rows already parsed as objects (``with_payload``)."""
     data = F.col("_data")
     cols = [J.member_string(data, "id_cliente").alias("id_cliente")]
     for name in CUSTOMER_FIELDS:
@@ -165,7 +175,10 @@ def extract_customers(df: DataFrame) -> DataFrame:
 
 def extract_app_logs(df: DataFrame) -> DataFrame:
     """Typed log rows from strict JSON objects of the logs topic."""
-    p = objects_only(filter_topic(df, LOGS_TOPIC))
+    return app_logs_from_objects(objects_only(filter_topic(df, LOGS_TOPIC)))
+
+
+def app_logs_from_objects(p: DataFrame) -> DataFrame:
     data = F.col("_data")
     return p.select(
         "partition",
@@ -180,7 +193,10 @@ def extract_app_logs(df: DataFrame) -> DataFrame:
 
 def extract_host_metrics(df: DataFrame) -> DataFrame:
     """Typed gauge rows from strict JSON objects of the metrics topic."""
-    p = objects_only(filter_topic(df, METRICS_TOPIC))
+    return host_metrics_from_objects(objects_only(filter_topic(df, METRICS_TOPIC)))
+
+
+def host_metrics_from_objects(p: DataFrame) -> DataFrame:
     data = F.col("_data")
     return p.select(
         "partition",
@@ -199,7 +215,10 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def csv_lines(df: DataFrame) -> DataFrame:
     """Inventory messages holding an object with a string ``csv`` member, split on commas."""
-    p = objects_only(filter_topic(df, INVENTORY_TOPIC))
+    return csv_lines_from_objects(objects_only(filter_topic(df, INVENTORY_TOPIC)))
+
+
+def csv_lines_from_objects(p: DataFrame) -> DataFrame:
     line = J.member_string(F.col("_data"), "csv")
     return p.select(
         "topic", "partition", "offset", "timestamp", "value", "_text",
@@ -210,7 +229,11 @@ def csv_lines(df: DataFrame) -> DataFrame:
 
 def unpack_inventory_csv(df: DataFrame) -> DataFrame:
     """Typed inventory rows from packed lines of exactly ten fields."""
-    lines = csv_lines(df).where(F.size("_fields") == 10)
+    return inventory_from_lines(csv_lines(df))
+
+
+def inventory_from_lines(lines: DataFrame) -> DataFrame:
+    lines = lines.where(F.size("_fields") == 10)
     f = [F.col("_fields")[i] for i in range(10)]
     qty, price, updated = f[2], f[7], f[8]
     price_num = F.expr("try_cast(_fields[7] as double)")

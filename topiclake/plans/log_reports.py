@@ -146,3 +146,133 @@ def tail_from_committed(
     return consumers.tail_from_committed(
         read_messages(spark, base_dir), read_table(spark, base_dir, "group_commits"), group, topics or BUSINESS_TOPICS
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the same tables (registered as views under their
+# names) that state what the queries above return; the tests compare them.
+
+FIVE_TOPICS_SQL_LIST = "('ventas_json', 'inventario_csv', 'clientes_sql', 'logs', 'metricas')"
+
+SCAN_TOPICS_SQL = """
+SELECT key, value, topic, partition, "offset", timestamp, timestampType
+FROM messages WHERE topic IN ('ventas_json', 'logs', 'metricas')
+"""
+
+FILTER_TOPIC_SQL = """
+SELECT key, value, topic, partition, "offset", timestamp, timestampType
+FROM messages WHERE topic = 'ventas_json'
+"""
+
+TOPIC_PARTITION_STATS_SQL = """
+SELECT topic, partition, count(*) AS messages,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       min(timestamp) AS first_time, max(timestamp) AS last_time,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       coalesce(sum(octet_length(value)), 0) AS value_bytes
+FROM messages GROUP BY topic, partition
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT topic, partition, "offset" FROM messages),
+l AS (SELECT topic, partition, "offset",
+             lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS prev
+      FROM o)
+SELECT topic, partition, prev + 1 AS gap_start, "offset" - 1 AS gap_end,
+       "offset" - prev - 1 AS missing
+FROM l WHERE "offset" - prev > 1
+"""
+
+LATE_MESSAGE_REPORT_SQL = """
+WITH x AS (
+  SELECT topic, partition, "offset", timestamp,
+         max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM messages)
+SELECT topic, partition, "offset", timestamp, prior_max,
+       (epoch_us(prior_max) - epoch_us(timestamp)) / 1000000.0 AS lateness_seconds
+FROM x
+WHERE prior_max IS NOT NULL AND epoch_us(prior_max) - epoch_us(timestamp) > 60000000
+"""
+
+PRODUCER_RETRY_DUPLICATES_SQL = """
+WITH g AS (
+  SELECT topic, partition, "offset",
+         count(*) OVER w AS copies,
+         row_number() OVER (PARTITION BY topic, key, value ORDER BY partition, "offset") AS rn,
+         max(timestamp) OVER w AS tmax, min(timestamp) OVER w AS tmin
+  FROM messages WHERE value IS NOT NULL
+  WINDOW w AS (PARTITION BY topic, key, value))
+SELECT topic, partition AS first_partition, "offset" AS first_offset, copies,
+       (epoch_us(tmax) - epoch_us(tmin)) / 1000000.0 AS last_gap_seconds
+FROM g WHERE rn = 1 AND copies > 1
+"""
+
+TOP_KEYS_BY_TOPIC_SQL = """
+WITH c AS (SELECT topic, key, count(*) AS messages FROM messages GROUP BY topic, key),
+t AS (SELECT topic, sum(messages) AS total FROM c GROUP BY topic),
+r AS (SELECT topic, key, messages,
+             row_number() OVER (PARTITION BY topic ORDER BY messages DESC, key ASC) AS rk
+      FROM c WHERE key IS NOT NULL)
+SELECT r.topic, CAST(r.rk AS INTEGER) AS rank, r.key, r.messages,
+       CAST(r.messages AS DOUBLE) / CAST(t.total AS DOUBLE) AS share
+FROM r JOIN t ON r.topic = t.topic WHERE r.rk <= 10
+"""
+
+GROUP_LATEST_POSITIONS_SQL = """
+SELECT group_id, topic, partition, max(commit_id) AS commit_id,
+       arg_max(committed_offset, commit_id) AS committed_offset,
+       arg_max(commit_time, commit_id) AS commit_time, count(*) AS commits
+FROM group_commits GROUP BY group_id, topic, partition
+"""
+
+CONSUMER_LAG_SQL = """
+WITH p AS (
+  SELECT group_id, topic, partition, arg_max(committed_offset, commit_id) AS committed_offset
+  FROM group_commits GROUP BY group_id, topic, partition),
+e AS (SELECT topic, partition, max("offset") + 1 AS end_offset FROM messages GROUP BY topic, partition)
+SELECT p.group_id, p.topic, p.partition, coalesce(e.end_offset, 0) AS end_offset,
+       p.committed_offset, coalesce(e.end_offset, 0) - p.committed_offset AS lag
+FROM p LEFT JOIN e ON p.topic = e.topic AND p.partition = e.partition
+"""
+
+OFFSET_RESET_EVENTS_SQL = """
+WITH x AS (
+  SELECT commit_id, group_id, topic, partition, committed_offset,
+         lag(committed_offset) OVER (PARTITION BY group_id, topic, partition ORDER BY commit_id) AS prev
+  FROM group_commits)
+SELECT commit_id, group_id, topic, partition, prev AS from_offset,
+       committed_offset AS to_offset, prev - committed_offset AS rewound
+FROM x WHERE committed_offset < prev
+"""
+
+TAIL_FROM_COMMITTED_SQL = f"""
+WITH s AS (
+  SELECT topic, partition, arg_max(committed_offset, commit_id) AS start_offset
+  FROM group_commits
+  WHERE group_id = 'archivador-documentos' AND topic IN {FIVE_TOPICS_SQL_LIST}
+  GROUP BY topic, partition)
+SELECT m.key, m.value, m.topic, m.partition, m."offset", m.timestamp, m.timestampType
+FROM messages m JOIN s ON m.topic = s.topic AND m.partition = s.partition
+WHERE m."offset" >= s.start_offset
+"""
+
+REPLAY_TIME_RANGE_SQL = """
+WITH b AS (
+  SELECT topic, partition,
+         min("offset") FILTER (WHERE timestamp >= TIMESTAMPTZ '2026-11-10 00:00:00+00') AS s,
+         min("offset") FILTER (WHERE timestamp >= TIMESTAMPTZ '2026-11-12 00:00:00+00') AS e
+  FROM messages GROUP BY topic, partition)
+SELECT m.key, m.value, m.topic, m.partition, m."offset", m.timestamp, m.timestampType
+FROM messages m JOIN b ON m.topic = b.topic AND m.partition = b.partition
+WHERE b.s IS NOT NULL AND m."offset" >= b.s AND (b.e IS NULL OR m."offset" < b.e)
+"""
+
+RUNNING_MESSAGE_COUNT_SQL = f"""
+WITH x AS (
+  SELECT topic, partition, "offset", timestamp,
+         row_number() OVER (ORDER BY timestamp, topic, partition, "offset") AS total
+  FROM messages WHERE topic IN {FIVE_TOPICS_SQL_LIST})
+SELECT total, topic, partition, "offset", timestamp FROM x WHERE total % 1000 = 0
+"""

@@ -133,3 +133,79 @@ def host_metrics_sliding_avg(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def host_metric_quantiles_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.hourly_cpu_quantiles(read_table(spark, base_dir, "metricas"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the same tables that state what the queries above
+# return; the tests compare them.
+
+INVENTORY_CURRENT_STOCK_SQL = """
+SELECT item_id, product, quantity, department, company, city, country, price, updated_at,
+       contact, snapshots
+FROM (
+  SELECT *,
+         row_number() OVER (PARTITION BY item_id ORDER BY updated_at DESC,
+             quantity DESC NULLS LAST, price DESC NULLS LAST, product DESC NULLS LAST,
+             department DESC NULLS LAST, company DESC NULLS LAST, city DESC NULLS LAST,
+             country DESC NULLS LAST, contact DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY item_id) AS snapshots
+  FROM inventario)
+WHERE rn = 1
+"""
+
+INVENTORY_LOW_STOCK_SQL = f"""
+SELECT item_id, product, quantity, updated_at
+FROM ({INVENTORY_CURRENT_STOCK_SQL})
+WHERE quantity IS NOT NULL AND quantity < 10
+"""
+
+INVENTORY_VALUE_BY_DEPARTMENT_SQL = f"""
+SELECT department, count(*) AS items, coalesce(sum(quantity), 0) AS units,
+       coalesce(sum(quantity * price) FILTER (WHERE quantity IS NOT NULL AND price IS NOT NULL), 0.0)
+         AS stock_value
+FROM ({INVENTORY_CURRENT_STOCK_SQL})
+GROUP BY department
+"""
+
+CUSTOMER_REGISTRATION_COHORTS_SQL = """
+SELECT strftime(fecha_registro, '%Y-%m') AS month, lower(nfc_normalize(trim(pais))) AS pais,
+       count(DISTINCT id_cliente) AS customers
+FROM clientes GROUP BY 1, 2
+"""
+
+TOP_ERROR_MESSAGES_SQL = """
+WITH e AS (
+  SELECT trim(regexp_split_to_array(mensaje, '\\r\\n|\\r|\\n')[1]) AS headline
+  FROM logs WHERE upper(trim(nivel)) = 'ERROR' AND mensaje IS NOT NULL),
+c AS (SELECT headline, count(*) AS errors FROM e GROUP BY headline),
+r AS (SELECT headline, errors, row_number() OVER (ORDER BY errors DESC, headline ASC) AS rk FROM c)
+SELECT CAST(rk AS INTEGER) AS rank, headline, errors FROM r WHERE rk <= 10
+"""
+
+ERROR_CPU_BY_MINUTE_SQL = """
+WITH l AS (
+  SELECT date_trunc('minute', timestamp) AS minute,
+         count(*) FILTER (WHERE upper(trim(nivel)) = 'ERROR') AS errors
+  FROM logs GROUP BY 1),
+m AS (
+  SELECT date_trunc('minute', timestamp) AS minute, count(*) AS readings, max(cpu) AS max_cpu
+  FROM metricas GROUP BY 1)
+SELECT coalesce(l.minute, m.minute) AS minute, coalesce(l.errors, 0) AS errors,
+       coalesce(m.readings, 0) AS readings, m.max_cpu
+FROM l FULL OUTER JOIN m ON l.minute = m.minute
+"""
+
+CPU_ALERTS_SQL = """
+SELECT timestamp, cpu, memoria, disco FROM metricas WHERE cpu > 90
+"""
+
+HOST_METRICS_SLIDING_AVG_SQL = """
+WITH starts AS (
+  SELECT DISTINCT date_trunc('minute', timestamp) - to_minutes(k) AS window_start
+  FROM metricas, range(10) AS t(k))
+SELECT s.window_start, count(*) AS readings, avg(cpu) AS avg_cpu, avg(memoria) AS avg_memoria,
+       avg(disco) AS avg_disco, max(cpu) AS max_cpu
+FROM starts s JOIN metricas r
+  ON r.timestamp >= s.window_start AND r.timestamp < s.window_start + INTERVAL 10 MINUTE
+GROUP BY s.window_start
+"""
