@@ -30,17 +30,38 @@ def norm_value(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
+    if type(v).__name__ == "Decimal":
+        return float(v)
+    return v
+
+
+def _key_value(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
-    if hasattr(v, "__int__") and not isinstance(v, (bool, int, str)) and type(v).__name__ in ("Decimal",):
-        return float(f"{float(v):.9g}")
+        return float(f"{v:.6g}")
     return v
 
 
 def sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple((v is None, str(type(v)), _key_value(v) if v is not None else 0) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (int, float)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def assert_rows(got, want) -> None:
+    """Both row lists hold the same rows, floats equal within 1e-9 relative."""
+    g = normalize(got)
+    w = normalize(want)
+    assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
+    for a, b in zip(g, w):
+        assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), f"{a} != {b}"
 
 
 def normalize(rows) -> list[tuple]:
@@ -57,8 +78,8 @@ def duck_rows(con, sql: str) -> list[tuple]:
 
 
 def assert_same(df, con, sql: str) -> None:
-    got = spark_rows(df)
-    want = duck_rows(con, sql)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+    assert_rows([tuple(r) for r in df.collect()], con.execute(sql).fetchall())
+
+
+def assert_df(df, want) -> None:
+    assert_rows([tuple(r) for r in df.collect()], list(want))
