@@ -12,25 +12,41 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def strict_json(text: Column) -> Column:
-    """Parse ``text`` as exactly one strict JSON value, or null.
+def wrapped_for_strict_check(text: Column) -> Column:
+    """``[text, h]`` where ``h`` is a 64-bit hash of ``text``, parsed leniently.
 
     ``try_parse_json`` is strict about the grammar but stops at the end of
-    the first value, so ``1 2`` would read as ``1``.  The text is therefore
-    parsed inside ``[text, h]`` where ``h`` is a 64-bit hash of the text: the
-    result is accepted only if it is an array of exactly two elements whose
-    second one is ``h``.  Trailing text either breaks the array or changes its
-    length or second element.  White space around the value is allowed, as
-    in the JSON grammar.  Repeated member names keep the last value (needs
-    ``spark.sql.variant.allowDuplicateKeys``).
+    the first value, so ``1 2`` would read as ``1``.  Parsing the text as
+    the first element of a two-element array closes that gap: trailing text
+    either breaks the array or changes its length or its second element
+    (see ``strict_from_wrapped``).  White space around the value is allowed,
+    as in the JSON grammar.
+    """
+    h = F.xxhash64(text)
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",\n"), h.cast("string"), F.lit("]")))
+
+
+def strict_from_wrapped(text: Column, wrapped: Column) -> Column:
+    """The strict JSON value of ``text`` from its parsed wrapper, or null.
+
+    Accepted only when the wrapper is an array of exactly two elements whose
+    second one is the text's hash.  Repeated member names keep the last
+    value (needs ``spark.sql.variant.allowDuplicateKeys``).
     """
     h = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(",\n"), h.cast("string"), F.lit("]"))
-    arr = F.try_parse_json(wrapped)
-    second = F.try_variant_get(arr, "$[1]", "bigint")
-    third = F.try_variant_get(arr, "$[2]", "variant")
+    second = F.try_variant_get(wrapped, "$[1]", "bigint")
+    third = F.try_variant_get(wrapped, "$[2]", "variant")
     ok = second.isNotNull() & (second == h) & third.isNull()
-    return F.when(ok, F.variant_get(arr, "$[0]", "variant"))
+    return F.when(ok, F.variant_get(wrapped, "$[0]", "variant"))
+
+
+def strict_json(text: Column) -> Column:
+    """Parse ``text`` as exactly one strict JSON value (RFC 8259), or null.
+
+    A single-expression form; ``with_payload`` in the operators evaluates
+    the same check with the parse materialized once per row.
+    """
+    return strict_from_wrapped(text, wrapped_for_strict_check(text))
 
 
 def json_kind(text: Column, parsed: Column) -> Column:

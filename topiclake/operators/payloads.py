@@ -42,10 +42,28 @@ def decode_payload(df: DataFrame) -> DataFrame:
     return df.select(*POSITION, decode_utf8(F.col("value")).alias("value_text"))
 
 
+def computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column ``name`` = ``expr``, evaluated exactly once per row.
+
+    Catalyst inlines a projected expression into every later reference and
+    into filters pushed below the projection, so an expensive expression
+    used several times would run several times.  Producing it from a
+    one-element generator makes it an opaque attribute instead: later
+    filters and projections read the value rather than recompute it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def with_payload(df: DataFrame) -> DataFrame:
-    """Add ``_text``, ``_data`` (strict JSON or null) and ``_kind``."""
+    """Add ``_text``, ``_data`` (strict JSON or null) and ``_kind``.
+
+    The payload is decoded once and parsed once per row, however many
+    members, checks and filters are later derived from it.
+    """
     text = df.withColumn("_text", decode_utf8(F.col("value")))
-    parsed = text.withColumn("_data", J.strict_json(F.col("_text")))
+    wrapped = computed_once(text, "_wrapped", J.wrapped_for_strict_check(F.col("_text")))
+    parsed = computed_once(wrapped, "_data", J.strict_from_wrapped(F.col("_text"), F.col("_wrapped")))
+    parsed = parsed.drop("_wrapped")
     return parsed.withColumn("_kind", J.json_kind(F.col("_text"), F.col("_data")))
 
 

@@ -25,9 +25,24 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy scan at least one task per core.
+
+    Parquet splits by row group, so a log stored in few large row groups
+    scans in few tasks however many cores there are.  Payload decoding and
+    JSON parsing dominate every job over the log, so such a scan is
+    redistributed round-robin.  A large log already yields many more splits
+    than cores and is left untouched (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The broker log as a batch DataFrame in the envelope shape."""
-    return read_table(spark, base_dir, "messages").select([f.name for f in ENVELOPE.fields])
+    return spread(read_table(spark, base_dir, "messages").select([f.name for f in ENVELOPE.fields]))
 
 
 def stream_messages(
@@ -45,7 +60,14 @@ def stream_messages(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(base_dir, "messages")
     source = path if os.path.isdir(path) else base_dir
-    return reader.parquet(source)
+    stream = reader.parquet(source)
+    # The same files read as a batch show how many scan tasks they yield;
+    # a backlog of few large row groups is spread so parsing uses every core.
+    backlog = spark.read.schema(ENVELOPE).option("pathGlobFilter", "messages*.parquet").parquet(source)
+    cores = spark.sparkContext.defaultParallelism
+    if backlog.rdd.getNumPartitions() < cores:
+        stream = stream.repartition(cores)
+    return stream
 
 
 def read_topics(df: DataFrame, topics: list[str]) -> DataFrame:
