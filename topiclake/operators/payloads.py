@@ -153,8 +153,8 @@ def sales_quarantine(df: DataFrame) -> DataFrame:
 def valid_sales(df: DataFrame) -> DataFrame:
     """Valid sale messages with their members read by JSON type.
 
-    Columns: partition, offset, timestamp, id_transaccion, monto, pais,
-    metodo_pago, sucursal, cliente, producto, fecha (text), maquina.
+    Columns: partition, offset, timestamp, id_transaccion, monto, cantidad,
+    pais, metodo_pago, sucursal, cliente, producto, fecha (text), maquina.
     """
     p = sale_checks(with_payload(filter_topic(df, SALES_TOPIC))).where(F.col("_reason").isNull())
     data = F.col("_data")
@@ -164,6 +164,7 @@ def valid_sales(df: DataFrame) -> DataFrame:
         "timestamp",
         J.member_string(data, "id_transaccion").alias("id_transaccion"),
         J.member_double(data, "monto").alias("monto"),
+        J.member_double(data, "cantidad").alias("cantidad"),
         *[
             J.member_string(data, name).alias(name)
             for name in ["pais", "metodo_pago", "sucursal", "cliente", "producto", "fecha", "maquina"]

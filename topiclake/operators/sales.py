@@ -22,7 +22,7 @@ from topiclake.functions.timefmt import parse_iso
 from topiclake.operators.payloads import valid_sales
 from topiclake.operators.ranking import top_k
 
-_KEPT = ["monto", "pais", "metodo_pago", "sucursal", "cliente", "producto", "fecha", "maquina"]
+_KEPT = ["monto", "pais", "metodo_pago", "sucursal", "cliente", "producto", "fecha", "maquina", "cantidad"]
 
 
 def dedup_sales(df: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def dedup_sales(df: DataFrame) -> DataFrame:
         F.col("_k.offset").alias("offset"),
         F.col("_k.timestamp").alias("timestamp"),
         "copies",
-        *[F.col(f"_k.{c}").alias(c) for c in ["sucursal", "cliente", "producto", "fecha", "maquina"]],
+        *[F.col(f"_k.{c}").alias(c) for c in ["sucursal", "cliente", "producto", "fecha", "maquina", "cantidad"]],
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topiclake.operators import customers, inventory, logs, metrics, payloads, sales
+from topiclake.operators import customers, inventory, logs, metrics, models, payloads, sales, similarity
 from topiclake.sources.tables import read_messages, read_table
 
 
@@ -135,6 +135,29 @@ def host_metric_quantiles_hourly(spark: SparkSession, base_dir: str) -> DataFram
     return metrics.hourly_cpu_quantiles(read_table(spark, base_dir, "metricas"))
 
 
+# ---------------------------------------------------------------- learned views
+
+
+def host_metric_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every complete host reading with its k-means load state (idle, normal, saturated)."""
+    return models.host_metric_clusters(read_table(spark, base_dir, "metricas"))
+
+
+def log_level_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted level of each log record from its text, with mislabel flags."""
+    return models.log_level_classifier(read_table(spark, base_dir, "logs"))
+
+
+def sales_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Robust z-scores of each deduplicated sale within its branch and product."""
+    return models.sales_anomaly_scores(_dedup(spark, base_dir))
+
+
+def near_duplicate_log_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error messages linked to a near-copy representative (MinHash LSH, verified Jaccard)."""
+    return similarity.near_duplicate_log_messages(read_table(spark, base_dir, "logs"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the same tables that state what the queries above
 # return; the tests compare them.
