@@ -64,8 +64,8 @@ def _plain(col_name: str) -> Column:
     return F.when(text.contains("E") & wide.isNotNull(), trimmed).otherwise(text)
 
 
-def pack_inventory_csv(inventario: DataFrame) -> DataFrame:
-    """(item_id, csv, value): the ten values joined by commas, unquoted, wrapped as {"csv": line}."""
+def inventory_line(df: DataFrame) -> Column:
+    """The ten inventory columns joined by commas, unquoted; a null becomes empty text."""
     parts = [
         F.col("item_id"),
         F.col("product"),
@@ -78,7 +78,11 @@ def pack_inventory_csv(inventario: DataFrame) -> DataFrame:
         to_iso_millis(F.col("updated_at")),
         F.col("contact"),
     ]
-    line = F.concat_ws(",", *[F.coalesce(p, F.lit("")) for p in parts])
-    return inventario.select("item_id", line.alias("csv")).withColumn(
+    return F.concat_ws(",", *[F.coalesce(p, F.lit("")) for p in parts])
+
+
+def pack_inventory_csv(inventario: DataFrame) -> DataFrame:
+    """(item_id, csv, value): the ten values joined by commas, unquoted, wrapped as {"csv": line}."""
+    return inventario.select("item_id", inventory_line(inventario).alias("csv")).withColumn(
         "value", F.to_json(F.struct(F.col("csv")))
     )

@@ -123,40 +123,53 @@ def encode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return encode.encode_messages(read_table(spark, base_dir, "ventas"), SALES_TOPIC)
 
 
+def _typed_table(topic: str, objects: DataFrame) -> DataFrame:
+    """The typed table of one business topic from its rows parsed as JSON objects."""
+    if topic == SALES_TOPIC:
+        return payloads.typed_sales_from_objects(objects)
+    if topic == CUSTOMERS_TOPIC:
+        return payloads.customers_from_objects(objects)
+    if topic == LOGS_TOPIC:
+        return payloads.app_logs_from_objects(objects)
+    if topic == METRICS_TOPIC:
+        return payloads.host_metrics_from_objects(objects)
+    return payloads.inventory_from_lines(payloads.csv_lines_from_objects(objects))
+
+
 def typed_topic_extraction_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the log into one typed table per business topic plus a quarantine.
 
-    The log is decoded and parsed once; the parsed rows are cached and every
-    output is derived from them.  Outputs are overwritten, so a rerun
-    replaces them.  Returns per-topic counts.
+    Topics are processed one at a time: each read keeps only that topic
+    (pushed down to the scan), its payloads are decoded and parsed once and
+    kept (memory, spilling to disk) only while its typed table, its
+    quarantined rows and its counts are written.  Outputs are overwritten,
+    so a rerun replaces them.  Returns per-topic counts.
     """
     out = out_dir or new_work_dir(spark, "typed")
-    flagged = quality.typed_flags(read_messages(spark, base_dir)).persist()
-    try:
-        objects = flagged.where(F.col("_kind") == "object")
-        tables = {
-            SALES_TOPIC: payloads.typed_sales_from_objects(objects.where(F.col("topic") == SALES_TOPIC)),
-            CUSTOMERS_TOPIC: payloads.customers_from_objects(objects.where(F.col("topic") == CUSTOMERS_TOPIC)),
-            LOGS_TOPIC: payloads.app_logs_from_objects(objects.where(F.col("topic") == LOGS_TOPIC)),
-            METRICS_TOPIC: payloads.host_metrics_from_objects(objects.where(F.col("topic") == METRICS_TOPIC)),
-            INVENTORY_TOPIC: payloads.inventory_from_lines(
-                payloads.csv_lines_from_objects(objects.where(F.col("topic") == INVENTORY_TOPIC))
-            ),
-        }
-        for topic, table in tables.items():
-            table.write.mode("overwrite").parquet(os.path.join(out, topic))
-        quarantined = flagged.where(~F.col("_typed")).select(
-            "topic", "partition", "offset", F.col("_text").alias("raw")
-        )
-        quarantined.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-        counts = flagged.groupBy("topic").agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.count_if(F.col("_typed")).alias("typed_rows"),
-            F.count_if(~F.col("_typed")).alias("quarantined"),
-        )
-        counts.write.mode("overwrite").parquet(os.path.join(out, "counts"))
-    finally:
-        flagged.unpersist()
+    messages = read_messages(spark, base_dir)
+    counts = []
+    for topic in BUSINESS_TOPICS:
+        flagged = quality.typed_flags(messages.where(F.col("topic") == topic)).persist()
+        try:
+            objects = flagged.where(F.col("_kind") == "object")
+            _typed_table(topic, objects).write.mode("overwrite").parquet(os.path.join(out, topic))
+            (
+                flagged.where(~F.col("_typed"))
+                .select("topic", "partition", "offset", F.col("_text").alias("raw"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("topic")
+                .parquet(os.path.join(out, "quarantine"))
+            )
+            row = flagged.agg(
+                F.count(F.lit(1)).alias("messages"), F.count_if(F.col("_typed")).alias("typed_rows")
+            ).first()
+        finally:
+            flagged.unpersist()
+        if row["messages"]:
+            counts.append((topic, int(row["messages"]), int(row["typed_rows"]), int(row["messages"] - row["typed_rows"])))
+    schema = "topic string, messages bigint, typed_rows bigint, quarantined bigint"
+    spark.createDataFrame(counts, schema).write.mode("overwrite").parquet(os.path.join(out, "counts"))
     return spark.read.parquet(os.path.join(out, "counts"))
 
 

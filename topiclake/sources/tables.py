@@ -34,8 +34,13 @@ def spread(df: DataFrame) -> DataFrame:
     redistributed round-robin.  A large log already yields many more splits
     than cores and is left untouched (no shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
@@ -64,9 +69,8 @@ def stream_messages(
     # The same files read as a batch show how many scan tasks they yield;
     # a backlog of few large row groups is spread so parsing uses every core.
     backlog = spark.read.schema(ENVELOPE).option("pathGlobFilter", "messages*.parquet").parquet(source)
-    cores = spark.sparkContext.defaultParallelism
-    if backlog.rdd.getNumPartitions() < cores:
-        stream = stream.repartition(cores)
+    if spread(backlog) is not backlog:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
     return stream
 
 
