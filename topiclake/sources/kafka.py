@@ -7,6 +7,8 @@ options a live deployment passes to ``format("kafka")``.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,8 +53,6 @@ def offsets_json(positions: list[tuple[str, int, int]]) -> str:
     out: dict[str, dict[str, int]] = {}
     for topic, partition, offset in positions:
         out.setdefault(topic, {})[str(partition)] = int(offset)
-    import json
-
     return json.dumps(out, sort_keys=True)
 
 
