@@ -271,3 +271,19 @@ def test_encode_messages_round_trip(spark, base):
         want.append(json.dumps(obj, sort_keys=True))
     assert decoded == sorted(want)
     assert all(r.topic == "ventas_json" for r in got)
+
+
+def test_partition_key_mismatch(spark, base):
+    msgs = brute.messages(base)
+    parts = {}
+    for m in msgs:
+        parts[m["topic"]] = max(parts.get(m["topic"], 0), m["partition"] + 1)
+    keyed = [m for m in msgs if m["key"] is not None]
+    hashes = murmur2_many([bytes(m["key"]) for m in keyed])
+    acc = {t: [0, 0] for t in parts}
+    for m, h in zip(keyed, hashes):
+        a = acc[m["topic"]]
+        a[0] += 1
+        a[1] += int(m["partition"] != (int(h) & 0x7FFFFFFF) % parts[m["topic"]])
+    want = [(t, parts[t], n, x, (x / n) if n else None) for t, (n, x) in acc.items()]
+    assert_df(L.partition_key_mismatch(spark, base), want)

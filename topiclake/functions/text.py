@@ -77,6 +77,12 @@ def _name_udf(values: pd.Series) -> pd.Series:
 _NORMALIZERS = {"label": _label_udf, "name": _name_udf}
 
 
+def normalized(col: str, kind: str = "label") -> Column:
+    """Normalized text of ``col`` computed row by row (for frames already reduced
+    to one row per spelling, such as a pre-aggregated report)."""
+    return _NORMALIZERS[kind](F.col(col))
+
+
 def with_normalized(df: DataFrame, src: str, dst: str, kind: str = "label") -> DataFrame:
     """Add column ``dst`` holding the normalized form of text column ``src``.
 

@@ -78,3 +78,20 @@ def tail_from_committed(messages: DataFrame, commits: DataFrame, group: str, top
     src = messages.where(F.col("topic").isin(list(topics)))
     joined = src.join(starts, ["topic", "partition"])
     return joined.where(F.col("offset") >= F.col("_start")).select(*messages.columns)
+
+
+def consumer_commit_rate(commits: DataFrame) -> DataFrame:
+    """Per (group, UTC hour of commit time): commits and offsets newly committed.
+
+    Each commit's progress is its offset minus the previous commit's offset
+    of the same (group, topic, partition) in commit_id order, counted only
+    when positive: re-commits add nothing and a rewind is not progress.  A
+    partition's first commit sets the starting point and adds nothing.
+    """
+    w = Window.partitionBy(*GROUP_PART).orderBy("commit_id")
+    step = commits.withColumn("_prev", F.lag("committed_offset").over(w))
+    gained = F.greatest(F.col("committed_offset") - F.col("_prev"), F.lit(0))
+    return step.groupBy("group_id", F.date_trunc("hour", F.col("commit_time")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("commits"),
+        F.coalesce(F.sum(gained), F.lit(0)).cast("long").alias("offsets_committed"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topiclake.functions.text import strip_ws, trim_upper, with_normalized
+from topiclake.functions.text import normalized, strip_ws, trim_upper, with_normalized
 from topiclake.operators.ordered import previous_value, running_count, time_block
 from topiclake.schemas import CUSTOMER_FIELDS
 from topiclake.session import checkpoint_root
@@ -122,7 +122,7 @@ def customer_status_counts(current: DataFrame) -> DataFrame:
     pre = current.groupBy("pais", trim_upper(F.col("estado")).alias("estado")).agg(
         F.count(F.lit(1)).alias("customers")
     )
-    norm = with_normalized(pre, "pais", "_p").drop("pais").withColumnRenamed("_p", "pais")
+    norm = pre.withColumn("pais", normalized("pais"))
     return norm.groupBy("pais", "estado").agg(F.sum("customers").cast("long").alias("customers"))
 
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topiclake.functions.hashing import default_partition
+from topiclake.functions.hashing import default_partition, murmur2
 from topiclake.functions.text import byte_length
 from topiclake.functions.timefmt import seconds_between
 from topiclake.operators.ordered import max_before, offset_block, previous_value
@@ -205,3 +205,44 @@ def messages_per_minute(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.coalesce(F.sum(byte_length(F.col("value"))), F.lit(0)).cast("long").alias("value_bytes"),
     )
+
+
+def partition_key_mismatch(df: DataFrame) -> DataFrame:
+    """Per topic: keyed messages not stored in the partition the default key partitioner picks.
+
+    The partition count of a topic is taken as 1 + its largest partition
+    number in the log.  A non-zero share means some producer used another
+    partitioner (or the topic was resized), which breaks per-key ordering.
+    """
+    keyed = df.where(F.col("key").isNotNull()).select("topic", "partition", "key")
+    counts = df.groupBy("topic").agg((F.max("partition") + 1).alias("partitions"))
+    joined = keyed.join(counts, "topic")
+    chosen = F.pmod(murmur2(F.col("key")).bitwiseAND(F.lit(0x7FFFFFFF)), F.col("partitions")).cast("int")
+    agg = joined.groupBy("topic", "partitions").agg(
+        F.count(F.lit(1)).alias("keyed_messages"),
+        F.count_if(F.col("partition") != chosen).alias("mismatched"),
+    )
+    return counts.join(agg, ["topic", "partitions"], "left").select(
+        "topic",
+        F.col("partitions").cast("int"),
+        F.coalesce("keyed_messages", F.lit(0)).alias("keyed_messages"),
+        F.coalesce("mismatched", F.lit(0)).alias("mismatched"),
+        F.try_divide(F.coalesce("mismatched", F.lit(0)), F.col("keyed_messages")).alias("mismatch_share"),
+    )
+
+
+def topic_retry_share(df: DataFrame) -> DataFrame:
+    """Per topic: messages, extra copies from producer retries and their share.
+
+    A message is an extra copy when an earlier message (smaller partition,
+    offset) of the same topic has the same key and value bytes; null values
+    never count.  Built on the same hash-then-verify grouping as
+    ``producer_retry_duplicates``.
+    """
+    dupes = producer_retry_duplicates(df).groupBy("topic").agg(
+        F.sum(F.col("copies") - 1).alias("extra_copies")
+    )
+    totals = df.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
+    joined = totals.join(dupes, "topic", "left")
+    extra = F.coalesce(F.col("extra_copies"), F.lit(0)).cast("long")
+    return joined.select("topic", "messages", extra.alias("extra_copies"), (extra / F.col("messages")).alias("retry_share"))

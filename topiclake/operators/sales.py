@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topiclake.functions.text import with_normalized
+from topiclake.functions.text import normalized, with_normalized
 from topiclake.functions.timefmt import parse_iso
 from topiclake.operators.payloads import valid_sales
 from topiclake.operators.ranking import top_k
@@ -63,7 +63,7 @@ def _by_normalized(df: DataFrame, col: str, aggs: dict[str, str]) -> DataFrame:
         else:
             partial.append(F.sum(spec.split(":", 1)[1]).alias(name))
     pre = df.groupBy(col).agg(*partial)
-    norm = with_normalized(pre, col, "_norm").drop(col).withColumnRenamed("_norm", col)
+    norm = pre.withColumn(col, normalized(col))
     final = []
     for name, spec in aggs.items():
         if spec == "count":
@@ -89,7 +89,7 @@ def daily_revenue_by_branch(dedup: DataFrame) -> DataFrame:
     pre = dedup.groupBy(day.alias("day"), "sucursal").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("monto").alias("amount")
     )
-    norm = with_normalized(pre, "sucursal", "_b").drop("sucursal").withColumnRenamed("_b", "sucursal")
+    norm = pre.withColumn("sucursal", normalized("sucursal"))
     return norm.groupBy("day", "sucursal").agg(
         F.sum("sales").cast("long").alias("sales"), F.sum("amount").alias("amount")
     )

@@ -125,6 +125,21 @@ def running_message_count(spark: SparkSession, base_dir: str, every: int = 1000)
     return log_stats.running_message_count(read_messages(spark, base_dir), BUSINESS_TOPICS, every)
 
 
+def partition_key_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyed messages stored outside the partition their key hashes to, per topic."""
+    return log_stats.partition_key_mismatch(read_messages(spark, base_dir))
+
+
+def topic_retry_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each topic's messages that are producer retry copies."""
+    return log_stats.topic_retry_share(read_messages(spark, base_dir))
+
+
+def consumer_commit_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commits and newly committed offsets per consumer group per hour."""
+    return consumers.consumer_commit_rate(read_table(spark, base_dir, "group_commits"))
+
+
 def group_latest_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     return consumers.group_latest_positions(read_table(spark, base_dir, "group_commits"))
 
@@ -269,6 +284,26 @@ FROM messages m JOIN b ON m.topic = b.topic AND m.partition = b.partition
 WHERE b.s IS NOT NULL AND m."offset" >= b.s AND (b.e IS NULL OR m."offset" < b.e)
 """
 
+TOPIC_RETRY_SHARE_SQL = """
+WITH g AS (
+  SELECT topic, count(*) AS copies FROM messages WHERE value IS NOT NULL GROUP BY topic, key, value),
+e AS (SELECT topic, sum(copies - 1) AS extra FROM g WHERE copies > 1 GROUP BY topic),
+t AS (SELECT topic, count(*) AS messages FROM messages GROUP BY topic)
+SELECT t.topic, t.messages, CAST(coalesce(e.extra, 0) AS BIGINT) AS extra_copies,
+       coalesce(e.extra, 0) / t.messages AS retry_share
+FROM t LEFT JOIN e ON t.topic = e.topic
+"""
+
+CONSUMER_COMMIT_RATE_SQL = """
+WITH s AS (
+  SELECT group_id, commit_time, committed_offset,
+         lag(committed_offset) OVER (PARTITION BY group_id, topic, partition ORDER BY commit_id) AS prev
+  FROM group_commits)
+SELECT group_id, date_trunc('hour', commit_time) AS hour, count(*) AS commits,
+       coalesce(sum(greatest(committed_offset - prev, 0)), 0) AS offsets_committed
+FROM s GROUP BY group_id, date_trunc('hour', commit_time)
+"""
+
 RUNNING_MESSAGE_COUNT_SQL = f"""
 WITH x AS (
   SELECT topic, partition, "offset", timestamp,
