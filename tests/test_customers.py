@@ -131,3 +131,34 @@ def test_identity_groups_follow_long_chains(spark):
     got = {r.id_cliente: (r.group_id, r.group_size) for r in customer_identity_groups(df).collect()}
     assert got["lonely"] == ("lonely", 1)
     assert all(got[f"id{i:03d}"] == ("id000", 40) for i in range(40))
+
+
+def test_customer_upsert_is_idempotent_and_order_free(spark, sf001, work_dir):
+    from pyspark.sql import functions as F
+
+    from topiclake.operators.customers import customer_current, upsert_customers
+    from topiclake.operators.payloads import extract_customers
+    from topiclake.sources.tables import read_messages
+
+    rows = extract_customers(read_messages(spark, sf001))
+    once = customer_current(rows)
+    table = f"{work_dir}/table"
+    upsert_customers(table, rows.where(F.col("partition") == 1))
+    upsert_customers(table, rows.where(F.col("partition") != 0))
+    upsert_customers(table, rows)
+    final = upsert_customers(table, rows).drop("_partition", "_offset")
+    assert_rows([tuple(r) for r in final.collect()], [tuple(r) for r in once.collect()])
+
+
+def test_customer_upserts_from_a_stream(spark, sf001, work_dir):
+    from topiclake.operators.customers import customer_current
+    from topiclake.operators.payloads import extract_customers
+    from topiclake.sources.tables import read_messages, stream_messages
+    from topiclake.sources.versioned import read_latest
+    from topiclake.streaming.upserts import run_customer_upserts
+
+    table_dir = run_customer_upserts(stream_messages(spark, sf001), work_dir)
+    run_customer_upserts(stream_messages(spark, sf001), work_dir)
+    got = read_latest(spark, table_dir).drop("_partition", "_offset")
+    want = customer_current(extract_customers(read_messages(spark, sf001)))
+    assert_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])

@@ -9,6 +9,7 @@ from topiclake.functions.text import normalized, strip_ws, trim_upper, with_norm
 from topiclake.operators.ordered import previous_value, running_count, time_block
 from topiclake.schemas import CUSTOMER_FIELDS
 from topiclake.session import checkpoint_root
+from topiclake.sources.versioned import merge_positions
 
 CUSTOMER_COLUMNS = ["id_cliente", *CUSTOMER_FIELDS]
 VERSION_ORDER = ["timestamp", "partition", "offset"]
@@ -37,38 +38,55 @@ def customer_current(customers: DataFrame) -> DataFrame:
 
 
 def merge_customers(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of typed customer rows into a current customer table.
+    """Merge typed customer rows into a current customer table.
 
-    New ids are inserted; an id whose batch row is newer (by timestamp,
-    partition, offset) replaces its stored version.  ``versions`` adds the
-    batch's rows.  Callers apply each batch once (streams track applied
-    positions in their checkpoint), so a replay never double counts.
+    New ids are inserted; an id whose incoming row is newer (by timestamp,
+    partition, offset) replaces its stored version; ``versions`` adds the
+    incoming rows.  The rows must not have been applied before --
+    ``upsert_customers`` guarantees that with its ledger of positions.
     """
-    incoming = customer_current(batch).withColumn("_p", F.lit(None).cast("int")).withColumn(
-        "_o", F.lit(None).cast("long")
-    )
+    incoming = batch.where(F.col("id_cliente").isNotNull())
+    latest = F.max(F.struct(*VERSION_ORDER, *CUSTOMER_FIELDS)).alias("_v")
+    inc = incoming.groupBy("id_cliente").agg(latest, F.count(F.lit(1)).alias("versions"))
     stored = table.select(
-        *CUSTOMER_COLUMNS,
-        "updated_at",
+        "id_cliente",
+        F.struct(
+            F.col("updated_at").alias("timestamp"),
+            F.col("_partition").alias("partition"),
+            F.col("_offset").alias("offset"),
+            *CUSTOMER_FIELDS,
+        ).alias("_v"),
         "versions",
-        F.lit(None).cast("int").alias("_p"),
-        F.lit(None).cast("long").alias("_o"),
-    )
-    batch_pos = batch.where(F.col("id_cliente").isNotNull()).groupBy("id_cliente").agg(
-        F.max(F.struct(*VERSION_ORDER)).alias("_pos")
-    )
-    inc = incoming.join(batch_pos, "id_cliente").select(
-        *CUSTOMER_COLUMNS, "updated_at", "versions",
-        F.col("_pos.partition").alias("_p"), F.col("_pos.offset").alias("_o"),
     )
     both = stored.unionByName(inc)
-    key = F.struct(F.col("updated_at"), F.coalesce("_p", F.lit(-1)), F.coalesce("_o", F.lit(-1)), *CUSTOMER_FIELDS)
-    agg = both.groupBy("id_cliente").agg(F.max(key).alias("_v"), F.sum("versions").alias("versions"))
+    agg = both.groupBy("id_cliente").agg(F.max("_v").alias("_v"), F.sum("versions").cast("long").alias("versions"))
     return agg.select(
         "id_cliente",
         *[F.col(f"_v.{c}").alias(c) for c in CUSTOMER_FIELDS],
-        F.col("_v.updated_at").alias("updated_at"),
-        F.col("versions").cast("long"),
+        F.col("_v.timestamp").alias("updated_at"),
+        "versions",
+        F.col("_v.partition").alias("_partition"),
+        F.col("_v.offset").alias("_offset"),
+    )
+
+
+def empty_customer_table(spark) -> DataFrame:
+    fields = ", ".join(f"{c} {'timestamp' if c == 'fecha_registro' else 'string'}" for c in CUSTOMER_FIELDS)
+    schema = f"id_cliente string, {fields}, updated_at timestamp, versions bigint, _partition int, _offset bigint"
+    return spark.createDataFrame([], schema)
+
+
+def upsert_customers(table_dir: str, rows: DataFrame) -> DataFrame:
+    """Merge typed customer rows into the keyed table stored at ``table_dir``.
+
+    Rows whose (partition, offset) were merged before are ignored, so the
+    same messages applied again, or split into other batches, leave the
+    same table.  Returns the merged table (with the kept version's log
+    position in ``_partition`` / ``_offset``).
+    """
+    spark = rows.sparkSession
+    return merge_positions(
+        spark, table_dir, rows, empty_customer_table(spark), merge_customers, ["partition", "offset"]
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topiclake.operators import customers, inventory, logs, metrics, models, payloads, sales, similarity
+from topiclake.session import new_work_dir
 from topiclake.sources.tables import read_messages, read_table
 
 
@@ -51,10 +52,15 @@ def distinct_customers_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- customers
 
 
-def customer_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current customer table: the latest message of each id merged in."""
+def customer_upsert(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge every customer message of the log into the keyed customer table.
+
+    The table lives at ``table_dir`` (a fresh folder by default); messages
+    already merged there are skipped, so reruns change nothing.
+    """
     rows = payloads.extract_customers(read_messages(spark, base_dir))
-    return customers.customer_current(rows)
+    table = customers.upsert_customers(table_dir or new_work_dir(spark, "customers"), rows)
+    return table.drop("_partition", "_offset")
 
 
 def customer_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,7 +69,8 @@ def customer_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return customers.customer_status_counts(customer_upsert(spark, base_dir))
+    rows = payloads.extract_customers(read_messages(spark, base_dir))
+    return customers.customer_status_counts(customers.customer_current(rows))
 
 
 def customer_registration_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
