@@ -162,3 +162,20 @@ def test_customer_upserts_from_a_stream(spark, sf001, work_dir):
     got = read_latest(spark, table_dir).drop("_partition", "_offset")
     want = customer_current(extract_customers(read_messages(spark, sf001)))
     assert_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_history_merge_matches_full_rebuild(spark, base, work_dir):
+    from pyspark.sql import functions as F
+
+    from topiclake.operators.customers import customer_history, upsert_history
+    from topiclake.operators.payloads import extract_customers
+    from topiclake.sources.tables import read_messages
+
+    rows = extract_customers(read_messages(spark, base))
+    table = f"{work_dir}/history"
+    # Later messages first, then the rest, then everything again.
+    upsert_history(table, rows.where(F.col("timestamp") >= "2026-11-15"))
+    upsert_history(table, rows)
+    final = upsert_history(table, rows)
+    want = customer_history(rows)
+    assert_rows([tuple(r) for r in final.collect()], [tuple(r) for r in want.collect()])

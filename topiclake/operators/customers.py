@@ -86,7 +86,12 @@ def upsert_customers(table_dir: str, rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     return merge_positions(
-        spark, table_dir, rows, empty_customer_table(spark), merge_customers, ["partition", "offset"]
+        spark,
+        table_dir,
+        rows,
+        empty_customer_table(spark),
+        lambda table, fresh, _applied: merge_customers(table, fresh),
+        ["partition", "offset"],
     )
 
 
@@ -121,18 +126,33 @@ def customer_history(customers: DataFrame, block_seconds: int = 86_400) -> DataF
     return out.withColumn("is_current", F.col("valid_to").isNull())
 
 
-def merge_history(history_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Recompute the history of the ids touched by ``new_rows``.
+def merge_history(history: DataFrame, new_rows: DataFrame, applied_rows: DataFrame) -> DataFrame:
+    """Merge new customer rows into a history table, re-versioning the touched ids.
 
-    ``history_rows`` are the typed customer rows already applied; the merged
-    history is that of all rows, so a late row that lands between two
-    stored versions splits or folds them correctly and the previous current
-    version is closed.  Returns the history of the touched ids only; the
-    rest of the history table is unchanged.
+    For every id with new rows, its history is rebuilt from all of its rows
+    merged before plus the new ones, so the previous current version is
+    closed (or, for a late row, split or folded where it belongs); the
+    history of every other id is kept as it is.
     """
-    touched = new_rows.select("id_cliente").distinct()
-    rows = history_rows.join(touched, "id_cliente", "left_semi").unionByName(new_rows)
-    return customer_history(rows.dropDuplicates(["partition", "offset"]))
+    touched = new_rows.where(F.col("id_cliente").isNotNull()).select("id_cliente").distinct()
+    rows = applied_rows.join(touched, "id_cliente", "left_semi").unionByName(new_rows)
+    rebuilt = customer_history(rows)
+    kept = history.join(touched, "id_cliente", "left_anti")
+    return kept.unionByName(rebuilt)
+
+
+def empty_history_table(spark) -> DataFrame:
+    fields = ", ".join(f"{c} {'timestamp' if c == 'fecha_registro' else 'string'}" for c in CUSTOMER_FIELDS)
+    schema = (
+        f"id_cliente string, version int, {fields}, valid_from timestamp, valid_to timestamp, is_current boolean"
+    )
+    return spark.createDataFrame([], schema)
+
+
+def upsert_history(table_dir: str, rows: DataFrame) -> DataFrame:
+    """Merge typed customer rows into the history table at ``table_dir`` (once per position)."""
+    spark = rows.sparkSession
+    return merge_positions(spark, table_dir, rows, empty_history_table(spark), merge_history, ["partition", "offset"])
 
 
 def customer_status_counts(current: DataFrame) -> DataFrame:

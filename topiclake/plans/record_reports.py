@@ -63,9 +63,10 @@ def customer_upsert(spark: SparkSession, base_dir: str, table_dir: str | None =
     return table.drop("_partition", "_offset")
 
 
-def customer_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
+def customer_history_scd2(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge every customer message of the log into the customer history table."""
     rows = payloads.extract_customers(read_messages(spark, base_dir))
-    return customers.customer_history(rows)
+    return customers.upsert_history(table_dir or new_work_dir(spark, "customer-history"), rows)
 
 
 def customer_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Keyed tables kept as numbered Parquet versions, for merges without a table format.
 
 A table folder holds ``current/v=<n>`` (the whole table after merge ``n``)
-and ``applied/v=<n>`` (the log positions merge ``n`` consumed).  A merge
+and ``applied/v=<n>`` (the rows merge ``n`` consumed, with their log positions).  A merge
 reads the newest complete version, drops incoming rows whose position was
 already applied, merges the rest and writes version ``n + 1``: first the
 table, then its positions, so a version counts as complete only once both
@@ -49,27 +49,28 @@ def merge_positions(
     root: str,
     rows: DataFrame,
     empty: DataFrame,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    merge: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
     position: list[str],
 ) -> DataFrame:
     """Merge ``rows`` into the table at ``root`` once per position; return the new table.
 
-    ``empty`` gives the table's schema when it does not exist yet;
-    ``merge(table, new_rows)`` computes the merged table.
+    ``empty`` gives the table's schema when it does not exist yet.
+    ``merge(table, new_rows, applied_rows)`` computes the merged table from
+    the current one, the rows not merged before, and all rows merged
+    before (for merges that must revisit history).
     """
     v = latest_complete(spark, root)
     if v is None:
         table, nxt, fresh = empty, 0, rows
+        applied = rows.limit(0)
     else:
         table = read_version(spark, root, v)
-        applied = spark.read.parquet(os.path.join(root, "applied")).where(F.col("v") <= v).select(*position)
-        fresh, nxt = rows.join(applied, position, "left_anti"), v + 1
-    fresh = fresh.persist()
+        applied = spark.read.parquet(os.path.join(root, "applied")).where(F.col("v") <= v).drop("v")
+        fresh, nxt = rows.join(applied.select(*position), position, "left_anti"), v + 1
+    fresh = fresh.dropDuplicates(position).persist()
     try:
-        merge(table, fresh).write.mode("overwrite").parquet(os.path.join(root, "current", f"v={nxt}"))
-        fresh.select(*position).distinct().write.mode("overwrite").parquet(
-            os.path.join(root, "applied", f"v={nxt}")
-        )
+        merge(table, fresh, applied).write.mode("overwrite").parquet(os.path.join(root, "current", f"v={nxt}"))
+        fresh.write.mode("overwrite").parquet(os.path.join(root, "applied", f"v={nxt}"))
     finally:
         fresh.unpersist()
     return read_version(spark, root, nxt)
