@@ -88,6 +88,7 @@ def test_error_sessions(spark, base):
 def test_error_sessions_gap_of_exactly_five_minutes_continues(spark):
     from topiclake.operators.logs import error_sessions
 
+    # Made-up error records around the five-minute boundary.
     t0 = dt.datetime(2026, 11, 1, 0, 0, 0)
     rows = [
         ("DB", "ERROR", t0),
@@ -168,7 +169,7 @@ def test_partition_by_key(spark, base):
     assert all(0 <= p < 3 for p in got.values())
 
 
-def test_murmur2_matches_the_clients_reference_values():
+def test_murmur2_matches_the_clients_published_values():
     # Published test vectors of the clients' partitioner hash (signed 32-bit).
     vectors = {
         b"21": -973932308,

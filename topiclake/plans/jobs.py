@@ -96,7 +96,7 @@ def feed_publisher_job(spark: SparkSession, base_dir: str, log_dir: str | None =
     """Encode the record tables as keyed JSON messages and publish them to a file log.
 
     Returns the published messages as stored (their keys are random, so the
-    stored copy is the reference).
+    stored copy is the one to use).
     """
     out = log_dir or os.path.join(new_work_dir(spark, "publish"), "log")
     publish_to_files(encoded_feed(spark, base_dir), out)
