@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests import brute
 from tests.compare import assert_df, assert_rows
+from topiclake.functions.hashing import murmur2_many
 from topiclake.operators import log_stats, payloads
 from topiclake.plans import jobs as J
 from topiclake.plans import log_reports as L
@@ -241,8 +242,9 @@ def test_feed_publisher_job(spark, base, work_dir):
             assert set(obj) == {"csv"}
     assert got == {t: n for t, n in sizes.items() if n}
     assert len({bytes(r.key) for r in rows}) == len(rows)
-    parts = spark.read.parquet(os.path.join(work_dir, "log")).select("partition").distinct().collect()
-    assert {r.partition for r in parts} <= {0, 1, 2}
+    stored = spark.read.parquet(os.path.join(work_dir, "log")).select("key", "partition").collect()
+    hashes = murmur2_many([bytes(r.key) for r in stored])
+    assert all(r.partition == (int(h) & 0x7FFFFFFF) % 3 for r, h in zip(stored, hashes))
 
 
 def test_cpu_alerts_stream_writes_each_alert_once(spark, sf001, work_dir):

@@ -186,7 +186,7 @@ def phone_key(telefono: Column) -> Column:
     return F.when(F.length(digits) >= 7, digits)
 
 
-def customer_identity_groups(clientes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def customer_identity_groups(clientes: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of customer ids linked by a shared email or phone key.
 
     The graph is bipartite (ids -- keys).  Each round propagates the
@@ -211,6 +211,7 @@ def customer_identity_groups(clientes: DataFrame, max_rounds: int = 64) -> DataF
     ).where(F.col("k").isNotNull() & F.col("id_cliente").isNotNull()).distinct()
     edges = keys.checkpoint(eager=True)
     labels = ids.select("id_cliente", F.col("id_cliente").alias("label")).checkpoint(eager=True)
+    converged = False
     for _ in range(max_rounds):
         key_label = edges.join(labels, "id_cliente").groupBy("k").agg(F.min("label").alias("kl"))
         via_keys = edges.join(key_label, "k").groupBy("id_cliente").agg(F.min("kl").alias("nl"))
@@ -226,7 +227,10 @@ def customer_identity_groups(clientes: DataFrame, max_rounds: int = 64) -> DataF
         ).limit(1).count()
         labels = jumped
         if changed == 0:
+            converged = True
             break
+    if not converged:
+        raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         "id_cliente", F.col("label").alias("group_id"), F.col("group_size").cast("long")
