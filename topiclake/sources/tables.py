@@ -60,20 +60,37 @@ def stream_messages(
     appear later are picked up by the next micro-batch.
     """
     configure(spark)
-    reader = spark.readStream.schema(ENVELOPE).option("pathGlobFilter", "messages*.parquet")
+    path = table_path(base_dir, "messages")
+    if _is_folder(path):
+        # A log stored as a folder of files: stream the folder itself.
+        source, glob = path, None
+    else:
+        # A single file: the file source needs a folder, so read the parent
+        # folder keeping only the log's file(s).
+        source, glob = base_dir, "messages*.parquet"
+    reader = spark.readStream.schema(ENVELOPE)
+    backlog_reader = spark.read.schema(ENVELOPE)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+        backlog_reader = backlog_reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(base_dir, "messages")
-    source = path if os.path.isdir(path) else base_dir
     stream = reader.parquet(source)
     # The same files read as a batch show how many scan tasks they yield;
     # a backlog of few large row groups is spread so parsing uses every core.
-    backlog = spark.read.schema(ENVELOPE).option("pathGlobFilter", "messages*.parquet").parquet(source)
+    backlog = backlog_reader.parquet(source)
     if spread(backlog) is not backlog:
         stream = stream.repartition(spark.sparkContext.defaultParallelism)
     return stream
 
 
+def _is_folder(path: str) -> bool:
+    """Local paths are checked; remote URIs are taken to name a folder of files."""
+    if "://" in path and not path.startswith("file:"):
+        return True
+    return os.path.isdir(path.replace("file://", "", 1) if path.startswith("file:") else path)
+
+
 def read_topics(df: DataFrame, topics: list[str]) -> DataFrame:
     """Rows of the given topics (exact, case-sensitive names)."""
     return df.where(F.col("topic").isin(list(topics)))
