@@ -252,3 +252,23 @@ def test_cpu_alerts_stream_writes_each_alert_once(spark, sf001, work_dir):
     again = S.cpu_alerts(spark, sf001, work_dir=work_dir).count()
     want = sum(1 for r in brute.table(sf001, "metricas") if r["cpu"] is not None and r["cpu"] > 90)
     assert first == again == want
+
+
+def test_archiver_reports_every_thousandth_message(spark, sf001, work_dir):
+    J.topic_archiver_job(spark, sf001, work_dir=work_dir)
+    tail = L.tail_from_committed(spark, sf001)
+    ordered = sorted((r.timestamp, r.topic, r.partition, r.offset) for r in tail.collect())
+    marks = spark.read.parquet(os.path.join(work_dir, "progress_marks")).collect()
+    want = {(k, *ordered[k - 1][1:]) for k in range(1000, len(ordered) + 1, 1000)}
+    assert {(r.total, r.topic, r.partition, r.offset) for r in marks} == want
+    totals = spark.read.parquet(os.path.join(work_dir, "progress")).agg(F.max("total")).first()[0]
+    assert totals == len(ordered)
+
+
+def test_sales_quarantine_job_writes_both_outputs(spark, base, work_dir):
+    got = J.sales_quarantine_job(spark, base, out_dir=work_dir)
+    want = L.sales_quarantine(spark, base)
+    assert_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+    valid = spark.read.parquet(os.path.join(work_dir, "ventas")).count()
+    n = sum(1 for m in brute.messages(base) if m["topic"] == "ventas_json")
+    assert valid + got.count() == n

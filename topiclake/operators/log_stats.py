@@ -163,9 +163,14 @@ def partition_by_key(df: DataFrame, partitions: int = 3) -> DataFrame:
     return df.select(*PART, "offset", chosen.alias("new_partition"))
 
 
-def running_message_count(df: DataFrame, topics: list[str], every: int = 1000, slices: int | None = None) -> DataFrame:
+def running_message_count(
+    df: DataFrame, topics: list[str], every: int = 1000, slices: int | None = None, start: int = 0
+) -> DataFrame:
     """Every ``every``-th message in (timestamp, topic, partition, offset) order.
 
+    ``start`` is the count already reached before these messages (a stream
+    reports across micro-batches by passing the previous batch's total).
+
     A global ``row_number`` would sort the whole log in one task.  Instead
     the log is range-partitioned on the order key (which splits any hot time
     span across tasks) and sorted within each slice; each row gets its index
@@ -194,7 +199,7 @@ def running_message_count(df: DataFrame, topics: list[str], every: int = 1000, s
     w = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_slice", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_start"))
     pos = numbered.join(F.broadcast(starts), "_slice").withColumn(
-        "total", F.col("_start") + F.col("_idx") + 1
+        "total", F.lit(start) + F.col("_start") + F.col("_idx") + 1
     )
     return pos.where(F.col("total") % every == 0).select("total", "topic", "partition", "offset", "timestamp")
 

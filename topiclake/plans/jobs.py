@@ -174,7 +174,12 @@ def typed_topic_extraction_job(spark: SparkSession, base_dir: str, out_dir: str
 
 
 def sales_quarantine_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the sales topic's dead-letter rows apart from the typed sales."""
+    """Write the sales topic's dead-letter rows apart from the valid sales; return the dead letters.
+
+    ``<out>/quarantine`` holds (partition, offset, reason, raw) for every sale
+    message that fails a check; ``<out>/ventas`` the valid sales with their
+    members read by type.
+    """
     out = out_dir or new_work_dir(spark, "sales-quarantine")
     msgs = read_messages(spark, base_dir)
     payloads.sales_quarantine(msgs).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclake.operators.consumers import group_start_positions
+from topiclake.operators.log_stats import running_message_count
+from topiclake.schemas import BUSINESS_TOPICS
 from topiclake.operators.payloads import archive_rows, filter_topics
 from topiclake.streaming.runner import latest_batch, run_available
 
@@ -31,13 +33,15 @@ def from_group_positions(envelopes: DataFrame, commits: DataFrame, group: str, t
     return joined.where(F.col("offset") >= F.col("_start")).drop("_start")
 
 
-def archive_writer(root: str, progress_root: str):
-    """foreachBatch: write the batch's documents per topic, then its running count.
+def archive_writer(root: str, progress_root: str, every: int = 1000):
+    """foreachBatch: write the batch's documents per topic, then the running count.
 
     Documents go to ``<root>/topic=<t>/batch_id=<id>`` with dynamic partition
     overwrite, so a replayed batch replaces only its own folders.  The
-    running total of archived messages is kept per batch in
-    ``<progress_root>/batch_id=<id>``.
+    running total of archived messages after the batch is kept in
+    ``<progress_root>/batch_id=<id>``, and the position of every
+    ``every``-th archived message (in time order within the batch) in
+    ``<progress_root>_marks/batch_id=<id>``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -54,6 +58,10 @@ def archive_writer(root: str, progress_root: str):
         docs.unpersist()
         prev = latest_batch(spark, progress_root, before=batch_id)
         before = 0 if prev is None else (prev.agg(F.max("total")).first()[0] or 0)
+        marks = running_message_count(batch, BUSINESS_TOPICS, every, start=int(before))
+        marks.withColumn("reported_at", F.current_timestamp()).write.mode("overwrite").parquet(
+            os.path.join(f"{progress_root}_marks", f"batch_id={int(batch_id)}")
+        )
         row = [(int(before + archived), int(archived))]
         spark.createDataFrame(row, "total long, archived long").withColumn(
             "reported_at", F.current_timestamp()
