@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from topiclake.functions.hashing import default_partition
@@ -151,7 +151,12 @@ def typed_topic_extraction_job(spark: SparkSession, base_dir: str, out_dir: str
     for topic in BUSINESS_TOPICS:
         flagged = quality.typed_flags(messages.where(F.col("topic") == topic)).persist()
         try:
-            objects = flagged.where(F.col("_kind") == "object")
+            # The counts are gathered while the typed table is written.
+            seen = Observation(f"typed-{topic}")
+            observed = flagged.observe(
+                seen, F.count(F.lit(1)).alias("messages"), F.count_if(F.col("_typed")).alias("typed_rows")
+            )
+            objects = observed.where(F.col("_kind") == "object")
             _typed_table(topic, objects).write.mode("overwrite").parquet(os.path.join(out, topic))
             (
                 flagged.where(~F.col("_typed"))
@@ -161,13 +166,12 @@ def typed_topic_extraction_job(spark: SparkSession, base_dir: str, out_dir: str
                 .partitionBy("topic")
                 .parquet(os.path.join(out, "quarantine"))
             )
-            row = flagged.agg(
-                F.count(F.lit(1)).alias("messages"), F.count_if(F.col("_typed")).alias("typed_rows")
-            ).first()
+            row = seen.get
         finally:
             flagged.unpersist()
         if row["messages"]:
-            counts.append((topic, int(row["messages"]), int(row["typed_rows"]), int(row["messages"] - row["typed_rows"])))
+            typed = int(row["typed_rows"])
+            counts.append((topic, int(row["messages"]), typed, int(row["messages"]) - typed))
     schema = "topic string, messages bigint, typed_rows bigint, quarantined bigint"
     spark.createDataFrame(counts, schema).write.mode("overwrite").parquet(os.path.join(out, "counts"))
     return spark.read.parquet(os.path.join(out, "counts"))
