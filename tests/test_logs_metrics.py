@@ -288,3 +288,17 @@ def test_partition_key_mismatch(spark, base):
         a[1] += int(m["partition"] != (int(h) & 0x7FFFFFFF) % parts[m["topic"]])
     want = [(t, parts[t], n, x, (x / n) if n else None) for t, (n, x) in acc.items()]
     assert_df(L.partition_key_mismatch(spark, base), want)
+
+
+def test_stock_upsert_in_batches_equals_one_shot(spark, base):
+    from pyspark.sql import functions as F
+
+    from topiclake.operators.inventory import current_stock, merge_stock
+    from topiclake.sources.tables import read_table
+
+    snapshots = read_table(spark, base, "inventario")
+    early = snapshots.where(F.col("updated_at") < "2026-11-15")
+    late = snapshots.where(F.col("updated_at") >= "2026-11-15")
+    merged = merge_stock(current_stock(early), late)
+    want = current_stock(snapshots)
+    assert_df(merged, [tuple(r) for r in want.collect()])

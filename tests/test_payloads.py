@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
-from tests.compare import assert_df, assert_rows, normalize, spark_rows
+from tests.compare import assert_df, normalize, spark_rows
 from topiclake.operators.payloads import with_payload
 from topiclake.plans import log_reports as L
 from topiclake.sources.tables import read_messages

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topiclake.functions.timefmt import LOCAL_SECONDS
 from topiclake.operators.payloads import filter_topic, filter_topics, typed_sales
 from topiclake.schemas import BATCH_METRIC, SALES_JOB_TOPICS, SALES_TOPIC, TYPED_SALE
 from topiclake.streaming.runner import run_available
