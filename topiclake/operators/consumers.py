@@ -95,3 +95,35 @@ def consumer_commit_rate(commits: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("commits"),
         F.coalesce(F.sum(gained), F.lit(0)).cast("long").alias("offsets_committed"),
     )
+
+
+def consumer_group_coverage(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per (group, topic it committed): partitions in the log, committed, never committed.
+
+    A partition the group never committed is skipped entirely when the group
+    resumes (it starts at the end), so a non-zero ``uncommitted`` marks data
+    the group has never read.  All inputs are reduced to one row per
+    partition before they meet.
+    """
+    in_log = messages.select("topic", "partition").distinct()
+    committed = commits.select("group_id", "topic", "partition").distinct()
+    groups = committed.select("group_id", "topic").distinct()
+    log_counts = in_log.groupBy("topic").agg(F.count(F.lit(1)).alias("log_partitions"))
+    done = committed.groupBy("group_id", "topic").agg(F.count(F.lit(1)).alias("committed_partitions"))
+    missing = (
+        groups.join(in_log, "topic")
+        .join(committed, ["group_id", "topic", "partition"], "left_anti")
+        .groupBy("group_id", "topic")
+        .agg(F.count(F.lit(1)).alias("uncommitted"))
+    )
+    return (
+        done.join(log_counts, "topic", "left")
+        .join(missing, ["group_id", "topic"], "left")
+        .select(
+            "group_id",
+            "topic",
+            F.coalesce("log_partitions", F.lit(0)).alias("log_partitions"),
+            "committed_partitions",
+            F.coalesce("uncommitted", F.lit(0)).alias("uncommitted"),
+        )
+    )

@@ -140,6 +140,11 @@ def consumer_commit_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return consumers.consumer_commit_rate(read_table(spark, base_dir, "group_commits"))
 
 
+def consumer_group_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Partitions of each committed topic that a consumer group never committed."""
+    return consumers.consumer_group_coverage(read_messages(spark, base_dir), read_table(spark, base_dir, "group_commits"))
+
+
 def group_latest_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     return consumers.group_latest_positions(read_table(spark, base_dir, "group_commits"))
 
@@ -304,6 +309,19 @@ SELECT group_id, date_trunc('hour', commit_time) AS hour, count(*) AS commits,
 FROM s GROUP BY group_id, date_trunc('hour', commit_time)
 """
 
+CONSUMER_GROUP_COVERAGE_SQL = """
+WITH l AS (SELECT DISTINCT topic, partition FROM messages),
+c AS (SELECT DISTINCT group_id, topic, partition FROM group_commits),
+g AS (SELECT DISTINCT group_id, topic FROM c)
+SELECT g.group_id, g.topic,
+       (SELECT count(*) FROM l WHERE l.topic = g.topic) AS log_partitions,
+       (SELECT count(*) FROM c WHERE c.group_id = g.group_id AND c.topic = g.topic) AS committed_partitions,
+       (SELECT count(*) FROM l WHERE l.topic = g.topic AND NOT EXISTS (
+           SELECT 1 FROM c WHERE c.group_id = g.group_id AND c.topic = l.topic AND c.partition = l.partition
+       )) AS uncommitted
+FROM g
+"""
+
 RUNNING_MESSAGE_COUNT_SQL = f"""
 WITH x AS (
   SELECT topic, partition, "offset", timestamp,
