@@ -66,7 +66,14 @@ def merge_positions(
     else:
         table = read_version(spark, root, v)
         applied = spark.read.parquet(os.path.join(root, "applied")).where(F.col("v") <= v).drop("v")
-        fresh, nxt = rows.join(applied.select(*position), position, "left_anti"), v + 1
+        seen = applied.select(*position)
+        if "offset" in position:
+            # Only ledger rows inside the incoming offset range can match; the
+            # range filter lets Parquet skip the rest of the ledger.
+            lo, hi = rows.agg(F.min("offset"), F.max("offset")).first()
+            if lo is not None:
+                seen = seen.where(F.col("offset").between(lo, hi))
+        fresh, nxt = rows.join(seen, position, "left_anti"), v + 1
     fresh = fresh.dropDuplicates(position).persist()
     try:
         merge(table, fresh, applied).write.mode("overwrite").parquet(os.path.join(root, "current", f"v={nxt}"))
