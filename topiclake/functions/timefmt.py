@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
-LOCAL_SECONDS = "yyyy-MM-dd HH:mm:ss"
 
 
 def to_iso_millis(ts: Column) -> Column:
