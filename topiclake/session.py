@@ -38,12 +38,26 @@ def _ship_package() -> None:
         _SHIPPED = True
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings in REQUIRED_CONF to the session and return it."""
+    """Apply the settings in REQUIRED_CONF to the session and return it.
+
+    Streaming state (one row per window, per transaction) is kept in the
+    built-in RocksDB store, off the JVM heap and checkpointed incrementally,
+    unless the session already chose a provider.  The provider is recorded
+    in each query's checkpoint, so existing checkpoints keep theirs.
+    """
     _ship_package()
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    if spark.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     return spark
 
 
