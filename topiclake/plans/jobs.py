@@ -8,6 +8,7 @@ it stored, read back from storage.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -136,42 +137,50 @@ def _typed_table(topic: str, objects: DataFrame) -> DataFrame:
     return payloads.inventory_from_lines(payloads.csv_lines_from_objects(objects))
 
 
-def typed_topic_extraction_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def _split_topic(messages: DataFrame, topic: str, out: str) -> tuple[str, int, int] | None:
+    """Write one topic's typed table and quarantined rows; return its counts."""
+    flagged = quality.typed_flags(messages.where(F.col("topic") == topic)).persist()
+    try:
+        # The counts are gathered while the typed table is written.
+        seen = Observation(f"typed-{topic}")
+        observed = flagged.observe(
+            seen, F.count(F.lit(1)).alias("messages"), F.count_if(F.col("_typed")).alias("typed_rows")
+        )
+        objects = observed.where(F.col("_kind") == "object")
+        _typed_table(topic, objects).write.mode("overwrite").parquet(os.path.join(out, topic))
+        (
+            flagged.where(~F.col("_typed"))
+            .select("topic", "partition", "offset", F.col("_text").alias("raw"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("topic")
+            .parquet(os.path.join(out, "quarantine"))
+        )
+        row = seen.get
+    finally:
+        flagged.unpersist()
+    if not row["messages"]:
+        return None
+    return topic, int(row["messages"]), int(row["typed_rows"])
+
+
+def typed_topic_extraction_job(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, concurrent_topics: int = 3
+) -> DataFrame:
     """Split the log into one typed table per business topic plus a quarantine.
 
-    Topics are processed one at a time: each read keeps only that topic
-    (pushed down to the scan), its payloads are decoded and parsed once and
-    kept (memory, spilling to disk) only while its typed table, its
-    quarantined rows and its counts are written.  Outputs are overwritten,
-    so a rerun replaces them.  Returns per-topic counts.
+    Each topic is read on its own (the topic filter reaches the scan), its
+    payloads are decoded and parsed once and kept (memory, spilling to
+    disk) only while its typed table and quarantined rows are written.  Up
+    to ``concurrent_topics`` topics run as concurrent Spark jobs, which
+    bounds how much parsed data is cached at once.  Outputs are
+    overwritten, so a rerun replaces them.  Returns per-topic counts.
     """
     out = out_dir or new_work_dir(spark, "typed")
     messages = read_messages(spark, base_dir)
-    counts = []
-    for topic in BUSINESS_TOPICS:
-        flagged = quality.typed_flags(messages.where(F.col("topic") == topic)).persist()
-        try:
-            # The counts are gathered while the typed table is written.
-            seen = Observation(f"typed-{topic}")
-            observed = flagged.observe(
-                seen, F.count(F.lit(1)).alias("messages"), F.count_if(F.col("_typed")).alias("typed_rows")
-            )
-            objects = observed.where(F.col("_kind") == "object")
-            _typed_table(topic, objects).write.mode("overwrite").parquet(os.path.join(out, topic))
-            (
-                flagged.where(~F.col("_typed"))
-                .select("topic", "partition", "offset", F.col("_text").alias("raw"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("topic")
-                .parquet(os.path.join(out, "quarantine"))
-            )
-            row = seen.get
-        finally:
-            flagged.unpersist()
-        if row["messages"]:
-            typed = int(row["typed_rows"])
-            counts.append((topic, int(row["messages"]), typed, int(row["messages"]) - typed))
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_topics)) as pool:
+        results = list(pool.map(lambda t: _split_topic(messages, t, out), BUSINESS_TOPICS))
+    counts = [(t, n, k, n - k) for t, n, k in (r for r in results if r is not None)]
     schema = "topic string, messages bigint, typed_rows bigint, quarantined bigint"
     spark.createDataFrame(counts, schema).write.mode("overwrite").parquet(os.path.join(out, "counts"))
     return spark.read.parquet(os.path.join(out, "counts"))
