@@ -272,3 +272,13 @@ def test_sales_quarantine_job_writes_both_outputs(spark, base, work_dir):
     valid = spark.read.parquet(os.path.join(work_dir, "ventas")).count()
     n = sum(1 for m in brute.messages(base) if m["topic"] == "ventas_json")
     assert valid + got.count() == n
+
+
+def test_watermark_bounds_state_when_asked(spark, sf001, work_dir):
+    from topiclake.sources.tables import stream_messages
+    from topiclake.streaming import aggregations as A
+
+    bounded = A.messages_per_minute_updates(stream_messages(spark, sf001), max_lateness="100 days")
+    got = A.run_windowed(bounded, work_dir, ["topic", "window_start"])
+    batch = log_stats.messages_per_minute(read_messages(spark, sf001))
+    assert_rows([tuple(r) for r in got.collect()], [tuple(r) for r in batch.collect()])
