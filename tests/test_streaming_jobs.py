@@ -282,3 +282,19 @@ def test_watermark_bounds_state_when_asked(spark, sf001, work_dir):
     got = A.run_windowed(bounded, work_dir, ["topic", "window_start"])
     batch = log_stats.messages_per_minute(read_messages(spark, sf001))
     assert_rows([tuple(r) for r in got.collect()], [tuple(r) for r in batch.collect()])
+
+
+def test_dedup_stream_equals_batch_across_batches(spark, sf001, work_dir):
+    from topiclake.plans import record_reports as R
+    from topiclake.sources.tables import stream_messages
+    from topiclake.streaming import aggregations as A
+
+    folder = os.path.join(work_dir, "log")
+    os.makedirs(folder)
+    staged = split_log(sf001, os.path.join(work_dir, "staging"), parts=3)
+    state = os.path.join(work_dir, "state")
+    for i, p in enumerate(staged):
+        publish(p, folder, i)
+        got = A.run_windowed(A.dedup_sales_updates(stream_messages(spark, folder)), state, ["id_transaccion"])
+    want = R.dedup_sales_transactions(spark, sf001)
+    assert_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
