@@ -64,3 +64,18 @@ def test_feed_rounds_and_values(spark):
     counts = feed.groupBy("topic").agg(F.count(F.lit(1)).alias("n"))
     progress = sorted(tuple(r) for r in publish_progress(counts).where(F.col("topic") == "metricas").collect())
     assert progress == [("metricas", 1, 1000), ("metricas", 2, 2000), ("metricas", 3, 2500)]
+
+
+def test_draws_match_an_independent_md5_computation(spark):
+    import duckdb
+
+    got = [r.h for r in spark.range(1000).select(G.draw(42, "monto", F.col("id")).alias("h")).orderBy("id").collect()]
+    want = [
+        r[0]
+        for r in duckdb.sql(
+            "SELECT ('0x' || substr(md5('42:monto:' || CAST(i AS VARCHAR)), 1, 8))::BIGINT "
+            "FROM range(1000) t(i) ORDER BY i"
+        ).fetchall()
+    ]
+    assert got == want
+    assert got[:3] == [2217593344, 1170846045, 3375687881]
