@@ -164,12 +164,20 @@ def partition_by_key(df: DataFrame, partitions: int = 3) -> DataFrame:
 
 
 def running_message_count(
-    df: DataFrame, topics: list[str], every: int = 1000, slices: int | None = None, start: int = 0
+    df: DataFrame,
+    topics: list[str],
+    every: int = 1000,
+    slices: int | None = None,
+    start: int = 0,
+    staging_dir: str | None = None,
 ) -> DataFrame:
     """Every ``every``-th message in (timestamp, topic, partition, offset) order.
 
     ``start`` is the count already reached before these messages (a stream
     reports across micro-batches by passing the previous batch's total).
+    With ``staging_dir`` the numbered rows are written there (replacing what
+    a previous call left) instead of being checkpointed, which suits a
+    long-running caller that would otherwise pile up checkpoint files.
 
     A global ``row_number`` would sort the whole log in one task.  Instead
     the log is range-partitioned on the order key (which splits any hot time
@@ -183,14 +191,19 @@ def running_message_count(
     order = ["timestamp", "topic", "partition", "offset"]
     src = df.where(F.col("topic").isin(list(topics))).select(*order)
     spark = df.sparkSession
-    checkpoint_root(spark)
+    if not staging_dir:
+        checkpoint_root(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = (
         src.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    if staging_dir:
+        numbered.write.mode("overwrite").parquet(staging_dir)
+        numbered = spark.read.parquet(staging_dir)
+    else:
+        numbered = numbered.checkpoint(eager=True)
     mask = (1 << 33) - 1
     numbered = numbered.withColumn("_slice", F.shiftright("_id", 33)).withColumn(
         "_idx", F.col("_id").bitwiseAND(F.lit(mask))

@@ -58,7 +58,9 @@ def archive_writer(root: str, progress_root: str, every: int = 1000):
         docs.unpersist()
         prev = latest_batch(spark, progress_root, before=batch_id)
         before = 0 if prev is None else (prev.agg(F.max("total")).first()[0] or 0)
-        marks = running_message_count(batch, BUSINESS_TOPICS, every, start=int(before))
+        marks = running_message_count(
+            batch, BUSINESS_TOPICS, every, start=int(before), staging_dir=f"{progress_root}_numbered"
+        )
         marks.withColumn("reported_at", F.current_timestamp()).write.mode("overwrite").parquet(
             os.path.join(f"{progress_root}_marks", f"batch_id={int(batch_id)}")
         )
