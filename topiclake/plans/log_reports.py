@@ -35,70 +35,93 @@ def extract_typed_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed customer rows from strict JSON objects of the customers topic, with log position.
+
+    Members are read by JSON type: a string member gives its text, anything else null.
+    """
     return payloads.extract_customers(read_messages(spark, base_dir))
 
 
 def extract_app_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed log rows (log time, level, service, message) from strict JSON objects of the logs topic."""
     return payloads.extract_app_logs(read_messages(spark, base_dir))
 
 
 def extract_host_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed gauge rows from strict JSON objects of the metrics topic.
+
+    cpu, memoria and disco are read only when they are JSON numbers.
+    """
     return payloads.extract_host_metrics(read_messages(spark, base_dir))
 
 
 def unpack_inventory_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed inventory rows from packed lines of exactly ten comma-separated fields; other lines are left out."""
     return payloads.unpack_inventory_csv(read_messages(spark, base_dir))
 
 
 def sales_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sale messages that are not valid sales, with the first failed check and the raw text."""
     return payloads.sales_quarantine(read_messages(spark, base_dir))
 
 
 def malformed_rate_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic: null values, non-JSON payloads, JSON non-objects and their share of all messages."""
     return quality.malformed_rate_by_topic(read_messages(spark, base_dir))
 
 
 def sales_field_type_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each expected sale member: objects missing it, holding null, or holding the wrong JSON type."""
     return quality.sales_field_type_violations(read_messages(spark, base_dir))
 
 
 def invalid_utf8_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages whose value is not well-formed UTF-8, with the number of ill-formed sequences."""
     return quality.invalid_utf8_messages(read_messages(spark, base_dir))
 
 
 def metric_range_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per gauge: readings, missing, non-numeric, negative and above-100 values."""
     return quality.metric_range_violations(read_messages(spark, base_dir))
 
 
 def payload_time_skew(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic: message time minus payload time (seconds), minimum, mean, maximum and payloads ahead of the log."""
     return quality.payload_time_skew(read_messages(spark, base_dir))
 
 
 def topic_partition_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic partition: size, offset and time range, null keys, tombstones and payload bytes."""
     return log_stats.topic_partition_stats(read_messages(spark, base_dir))
 
 
 def offset_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Maximal runs of missing offsets inside each topic partition."""
     return log_stats.offset_gap_report(read_messages(spark, base_dir))
 
 
 def late_message_report(spark: SparkSession, base_dir: str, lateness_seconds: float = 60.0) -> DataFrame:
+    """Messages timed more than L seconds behind an earlier-appended message of their partition."""
     return log_stats.late_message_report(read_messages(spark, base_dir), lateness_seconds)
 
 
 def producer_retry_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of messages with the same topic, key bytes and value bytes (producer retries)."""
     return log_stats.producer_retry_duplicates(read_messages(spark, base_dir))
 
 
 def top_keys_by_topic(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k most frequent keys of each topic with their share of the topic."""
     return log_stats.top_keys_by_topic(read_messages(spark, base_dir), k)
 
 
 def approx_distinct_keys_per_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic: exact message count and an estimate of distinct keys (within a few percent)."""
     return log_stats.approx_distinct_keys_per_topic(read_messages(spark, base_dir))
 
 
 def payload_size_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic: count, approximate median, p90 and p99, and exact maximum payload bytes."""
     return log_stats.payload_size_quantiles(read_messages(spark, base_dir))
 
 
@@ -114,14 +137,17 @@ def replay_time_range(
     t1: str = DEFAULT_REPLAY_TO,
     topics: list[str] | None = None,
 ) -> DataFrame:
+    """Per partition, the messages from the first offset timed at or after t0 up to the first at or after t1."""
     return log_stats.replay_time_range(read_messages(spark, base_dir), t0, t1, topics)
 
 
 def partition_by_key(spark: SparkSession, base_dir: str, partitions: int = 3) -> DataFrame:
+    """The partition the clients' default key partitioner (murmur2) picks for each message."""
     return log_stats.partition_by_key(read_messages(spark, base_dir), partitions)
 
 
 def running_message_count(spark: SparkSession, base_dir: str, every: int = 1000) -> DataFrame:
+    """The position of every 1,000th message of the business topics in (time, topic, partition, offset) order."""
     return log_stats.running_message_count(read_messages(spark, base_dir), BUSINESS_TOPICS, every)
 
 
@@ -142,18 +168,22 @@ def consumer_commit_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def consumer_group_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Partitions of each committed topic that a consumer group never committed."""
-    return consumers.consumer_group_coverage(read_messages(spark, base_dir), read_table(spark, base_dir, "group_commits"))
+    commits = read_table(spark, base_dir, "group_commits")
+    return consumers.consumer_group_coverage(read_messages(spark, base_dir), commits)
 
 
 def group_latest_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest committed position (largest commit id) of every group on every partition it committed."""
     return consumers.group_latest_positions(read_table(spark, base_dir, "group_commits"))
 
 
 def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many offsets each group is behind the end of each partition it committed."""
     return consumers.consumer_lag(read_messages(spark, base_dir), read_table(spark, base_dir, "group_commits"))
 
 
 def offset_reset_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commits that moved a group backwards on a partition, with how far."""
     return consumers.offset_reset_events(read_table(spark, base_dir, "group_commits"))
 
 
@@ -163,6 +193,7 @@ def tail_from_committed(
     group: str = "archivador-documentos",
     topics: list[str] | None = None,
 ) -> DataFrame:
+    """Messages at or after a group's last committed offset of each partition it committed."""
     return consumers.tail_from_committed(
         read_messages(spark, base_dir), read_table(spark, base_dir, "group_commits"), group, topics or BUSINESS_TOPICS
     )

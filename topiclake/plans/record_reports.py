@@ -22,30 +22,37 @@ def _dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales count, total and mean amount per normalized country, over deduplicated valid sales."""
     return sales.sales_by_country(_dedup(spark, base_dir))
 
 
 def sales_by_payment_method(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales count and total amount per normalized payment method, over deduplicated valid sales."""
     return sales.sales_by_payment_method(_dedup(spark, base_dir))
 
 
 def daily_revenue_by_branch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales count and amount per UTC day of the sale's own date and normalized branch."""
     return sales.daily_revenue_by_branch(_dedup(spark, base_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k normalized products with the largest total amount, over deduplicated valid sales."""
     return sales.top_products_by_revenue(_dedup(spark, base_dir), k)
 
 
 def sales_by_machine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid sale messages (retries included) per machine label, with their share."""
     return sales.sales_by_machine(read_messages(spark, base_dir))
 
 
 def sales_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per normalized country: exact sale count and approximate median, p90 and p99 of the amount."""
     return sales.sales_amount_quantiles(_dedup(spark, base_dir))
 
 
 def distinct_customers_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per normalized country: an estimate of distinct normalized buyer names (within a few percent)."""
     return sales.distinct_customers_approx(_dedup(spark, base_dir))
 
 
@@ -70,15 +77,18 @@ def customer_history_scd2(spark: SparkSession, base_dir: str, table_dir: str | N
 
 
 def customer_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current customers per normalized country and status."""
     rows = payloads.extract_customers(read_messages(spark, base_dir))
     return customers.customer_status_counts(customers.customer_current(rows))
 
 
 def customer_registration_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct customers registered per UTC month and normalized country."""
     return customers.customer_registration_cohorts(read_table(spark, base_dir, "clientes"))
 
 
 def customer_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer ids grouped by shared email or phone, directly or through others, with group size."""
     return customers.customer_identity_groups(read_table(spark, base_dir, "clientes"))
 
 
@@ -86,18 +96,22 @@ def customer_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def inventory_current_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest snapshot of each item (ties broken by quantity, price, product) and its snapshot count."""
     return inventory.current_stock(read_table(spark, base_dir, "inventario"))
 
 
 def inventory_low_stock(spark: SparkSession, base_dir: str, threshold: int = 10) -> DataFrame:
+    """Items whose current quantity is below the threshold."""
     return inventory.low_stock(inventory_current_stock(spark, base_dir), threshold)
 
 
 def inventory_value_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per department: items, units and stock value of the current snapshots."""
     return inventory.value_by_department(inventory_current_stock(spark, base_dir))
 
 
 def pack_inventory_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each inventory row packed as the unquoted ten-value line and wrapped as a csv JSON object."""
     return inventory.pack_inventory_csv(read_table(spark, base_dir, "inventario"))
 
 
@@ -109,22 +123,27 @@ def _app_logs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def log_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log messages per normalized service and level."""
     return logs.log_level_counts(_app_logs(spark, base_dir))
 
 
 def error_bursts(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Minutes in which a service logged at least k errors."""
     return logs.error_bursts(_app_logs(spark, base_dir), k)
 
 
 def error_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per service, errors grouped into sessions split by more than five quiet minutes."""
     return logs.error_sessions(_app_logs(spark, base_dir))
 
 
 def top_error_messages(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k most frequent error headlines (first line of the message) of the log table."""
     return logs.top_error_messages(read_table(spark, base_dir, "logs"), k)
 
 
 def error_cpu_by_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC minute: errors logged, metric readings and the highest CPU."""
     return logs.error_cpu_by_minute(read_table(spark, base_dir, "logs"), read_table(spark, base_dir, "metricas"))
 
 
@@ -132,14 +151,17 @@ def error_cpu_by_minute(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cpu_alerts(spark: SparkSession, base_dir: str, threshold: float = 90.0) -> DataFrame:
+    """Readings whose CPU exceeds the threshold."""
     return metrics.cpu_alerts(read_table(spark, base_dir, "metricas"), threshold)
 
 
 def host_metrics_sliding_avg(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten-minute gauge averages and maximum CPU, sliding by one minute."""
     return metrics.sliding_averages(read_table(spark, base_dir, "metricas"))
 
 
 def host_metric_quantiles_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC hour: CPU readings and approximate median, p95 and p99."""
     return metrics.hourly_cpu_quantiles(read_table(spark, base_dir, "metricas"))
 
 
