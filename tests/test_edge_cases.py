@@ -107,3 +107,13 @@ def test_kafka_option_maps():
     sink = kafka.sink_options("b1:9092")
     assert sink["kafka.acks"] == "all" and sink["kafka.retries"] == "10" and sink["kafka.retry.backoff.ms"] == "300"
     assert kafka.offsets_json([("logs", 1, 5), ("logs", 0, 3)]) == '{"logs": {"0": 3, "1": 5}}'
+
+
+def test_key_ties_break_on_unsigned_bytes(spark):
+    from topiclake.operators.log_stats import top_keys_by_topic
+
+    # Made-up keys: equal counts, so the order is decided by the bytes alone.
+    keys = [b"\x80", b"\x01", b"\xff\x00", b"A"]
+    rows = [(k, b"v", "t", 0, i, T0, 0) for i, k in enumerate(keys)]
+    got = [bytes(r.key) for r in top_keys_by_topic(spark.createDataFrame(rows, ENVELOPE)).orderBy("rank").collect()]
+    assert got == [b"\x01", b"A", b"\x80", b"\xff\x00"]
