@@ -302,3 +302,16 @@ def test_stock_upsert_in_batches_equals_one_shot(spark, base):
     merged = merge_stock(current_stock(early), late)
     want = current_stock(snapshots)
     assert_df(merged, [tuple(r) for r in want.collect()])
+
+
+def test_stock_table_upserts_versions(spark, sf001, work_dir):
+    from pyspark.sql import functions as F
+
+    from topiclake.operators.inventory import current_stock, upsert_stock
+    from topiclake.sources.tables import read_table
+
+    snapshots = read_table(spark, sf001, "inventario")
+    table = f"{work_dir}/stock"
+    upsert_stock(table, snapshots.where(F.col("updated_at") < "2026-11-20"))
+    final = upsert_stock(table, snapshots.where(F.col("updated_at") >= "2026-11-20"))
+    assert_df(final, [tuple(r) for r in current_stock(snapshots).collect()])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topiclake.functions.timefmt import to_iso_millis
 from topiclake.schemas import INVENTORY_FIELDS
+from topiclake.sources.versioned import write_next
 
 _REST = [c for c in INVENTORY_FIELDS if c not in ("item_id", "updated_at", "quantity", "price", "product")]
 # Ranking of snapshots of one item: latest time, then larger quantity, then
@@ -37,6 +38,19 @@ def merge_stock(table: DataFrame, snapshots: DataFrame) -> DataFrame:
     return agg.select("item_id", *[F.col(f"_c.{c}").alias(c) for c in INVENTORY_FIELDS[1:]], "snapshots")
 
 
+def upsert_stock(table_dir: str, snapshots: DataFrame) -> DataFrame:
+    """Upsert a batch of snapshots into the stock table kept at ``table_dir``.
+
+    Each call writes the next version of the table.  Snapshots carry no log
+    position, so applying the same batch twice counts its snapshots twice.
+    """
+    return write_next(
+        snapshots.sparkSession,
+        table_dir,
+        lambda table: current_stock(snapshots) if table is None else merge_stock(table, snapshots),
+    )
+
+
 def low_stock(stock: DataFrame, threshold: int = 10) -> DataFrame:
     return stock.where(F.col("quantity").isNotNull() & (F.col("quantity") < threshold)).select(
         "item_id", "product", "quantity", "updated_at"

@@ -95,19 +95,28 @@ def customer_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- inventory
 
 
-def inventory_current_stock(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The latest snapshot of each item (ties broken by quantity, price, product) and its snapshot count."""
+def inventory_current_stock(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The latest snapshot of each item (ties broken by quantity, price, product) and its snapshot count.
+
+    The snapshots are upserted into the stock table kept at ``table_dir``
+    (a fresh folder by default), and the table is returned.
+    """
+    snapshots = read_table(spark, base_dir, "inventario")
+    return inventory.upsert_stock(table_dir or new_work_dir(spark, "stock"), snapshots)
+
+
+def _current_stock(spark: SparkSession, base_dir: str) -> DataFrame:
     return inventory.current_stock(read_table(spark, base_dir, "inventario"))
 
 
 def inventory_low_stock(spark: SparkSession, base_dir: str, threshold: int = 10) -> DataFrame:
     """Items whose current quantity is below the threshold."""
-    return inventory.low_stock(inventory_current_stock(spark, base_dir), threshold)
+    return inventory.low_stock(_current_stock(spark, base_dir), threshold)
 
 
 def inventory_value_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per department: items, units and stock value of the current snapshots."""
-    return inventory.value_by_department(inventory_current_stock(spark, base_dir))
+    return inventory.value_by_department(_current_stock(spark, base_dir))
 
 
 def pack_inventory_csv(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -81,3 +81,19 @@ def merge_positions(
     finally:
         fresh.unpersist()
     return read_version(spark, root, nxt)
+
+
+def write_next(spark: SparkSession, root: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Write version ``n + 1`` of a table from ``merge(latest or None)``; return it.
+
+    For tables whose incoming rows carry no log position (so no ledger):
+    the new version is complete once its (empty) ``applied`` marker exists.
+    """
+    v = latest_complete(spark, root)
+    latest = None if v is None else read_version(spark, root, v)
+    nxt = 0 if v is None else v + 1
+    merge(latest).write.mode("overwrite").parquet(os.path.join(root, "current", f"v={nxt}"))
+    spark.createDataFrame([(nxt,)], "version long").write.mode("overwrite").parquet(
+        os.path.join(root, "applied", f"v={nxt}")
+    )
+    return read_version(spark, root, nxt)
