@@ -117,3 +117,14 @@ def test_key_ties_break_on_unsigned_bytes(spark):
     rows = [(k, b"v", "t", 0, i, T0, 0) for i, k in enumerate(keys)]
     got = [bytes(r.key) for r in top_keys_by_topic(spark.createDataFrame(rows, ENVELOPE)).orderBy("rank").collect()]
     assert got == [b"\x01", b"A", b"\x80", b"\xff\x00"]
+
+
+def test_group_start_offsets_for_a_kafka_start(spark):
+    from topiclake.plans.live import group_start_offsets
+
+    # Made-up commit history: the latest commit id decides, even when it rewinds.
+    commits = spark.createDataFrame(
+        [(1, "g", "logs", 0, 10, T0), (2, "g", "logs", 0, 4, T0), (3, "g", "logs", 1, 7, T0), (4, "h", "logs", 0, 99, T0)],
+        "commit_id long, group_id string, topic string, partition int, committed_offset long, commit_time timestamp",
+    )
+    assert group_start_offsets(commits, "g", ["logs"]) == '{"logs": {"0": 4, "1": 7}}'

@@ -135,3 +135,24 @@ def test_near_duplicate_log_messages(spark, base):
     if near:
         found = sum(find(x) == find(y) for x, y in near)
         assert found / len(near) >= 0.9
+
+
+def test_learned_views_on_tiny_inputs(spark):
+    import datetime as dt
+
+    from topiclake.operators import models
+
+    t = dt.datetime(2026, 11, 1)
+    # Made-up readings and log records, too few to learn from.
+    one = spark.createDataFrame([(10.0, 20.0, 30.0, t)] * 3, "cpu double, memoria double, disco double, timestamp timestamp")
+    assert {r.state for r in models.host_metric_clusters(one).collect()} == {"normal"}
+    two = spark.createDataFrame(
+        [(10.0, 20.0, 30.0, t), (90.0, 95.0, 99.0, t)], "cpu double, memoria double, disco double, timestamp timestamp"
+    )
+    assert sorted(r.state for r in models.host_metric_clusters(two).collect()) == ["idle", "saturated"]
+    logs = spark.createDataFrame(
+        [(t, "DEBUG", "API", "hola"), (t, " info ", "API", "todo bien")],
+        "timestamp timestamp, nivel string, servicio string, mensaje string",
+    )
+    got = {r.nivel: r for r in models.log_level_classifier(logs).collect()}
+    assert got["DEBUG"].predicted_level == "INFO" and not got["DEBUG"].flagged

@@ -34,18 +34,24 @@ def host_metric_clusters(metricas: DataFrame, seed: int = 7, max_iter: int = 50,
     """
     rows = metricas.where(F.col("cpu").isNotNull() & F.col("memoria").isNotNull() & F.col("disco").isNotNull())
     features = VectorAssembler(inputCols=GAUGES, outputCol="features").transform(rows)
-    model = KMeans(k=len(LOAD_STATES), seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(features)
-    centers = model.clusterCenters()
-    order = sorted(range(len(centers)), key=lambda i: float(sum(centers[i])))
     spark = metricas.sparkSession
-    names = spark.createDataFrame(
-        [
-            (int(c), LOAD_STATES[rank], *[float(x) for x in centers[c]])
-            for rank, c in enumerate(order)
-        ],
-        "cluster int, state string, center_cpu double, center_memoria double, center_disco double",
-    )
-    assigned = model.transform(features).withColumnRenamed("prediction", "cluster")
+    schema = "cluster int, state string, center_cpu double, center_memoria double, center_disco double"
+    # As many states as there are distinct readings, up to three (a bounded check).
+    k = rows.select(*GAUGES).distinct().limit(len(LOAD_STATES)).count()
+    if k < 2:
+        means = rows.agg(*[F.avg(g) for g in GAUGES]).first()
+        centers_rows = [] if k == 0 else [(0, "normal", *[float(x) for x in means])]
+        names = spark.createDataFrame(centers_rows, schema)
+        assigned = features.withColumn("cluster", F.lit(0))
+    else:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(features)
+        centers = model.clusterCenters()
+        order = sorted(range(len(centers)), key=lambda i: float(sum(centers[i])))
+        states = LOAD_STATES if len(order) == 3 else ["idle", "saturated"]
+        names = spark.createDataFrame(
+            [(int(c), states[rank], *[float(x) for x in centers[c]]) for rank, c in enumerate(order)], schema
+        )
+        assigned = model.transform(features).withColumnRenamed("prediction", "cluster")
     dist = F.sqrt(sum((F.col(g) - F.col(f"center_{g}")) ** 2 for g in GAUGES))
     return assigned.join(F.broadcast(names), "cluster").select(
         "timestamp", *GAUGES, "state", "center_cpu", "center_memoria", "center_disco", dist.alias("distance")
@@ -86,6 +92,20 @@ def log_level_classifier(logs: DataFrame, flag_probability: float = 0.9, seed: i
     ``flag_probability``.  ``holdout_accuracy`` reports the model's accuracy
     on labelled records it did not see in training.
     """
+    rows = logs.where(F.col("mensaje").isNotNull()).withColumn("level", trim_upper(F.col("nivel")))
+    known_levels = [
+        r[0] for r in rows.where(F.col("level").isin(KNOWN_LEVELS)).select("level").distinct().collect()
+    ]
+    if len(known_levels) < 2:
+        # Nothing to learn from: no labelled record, or a single level.
+        predicted = F.lit(known_levels[0] if known_levels else None).cast("string")
+        return rows.select(
+            "timestamp", "servicio", "nivel", "mensaje",
+            predicted.alias("predicted_level"),
+            F.when(predicted.isNotNull(), F.lit(1.0)).alias("confidence"),
+            F.lit(False).alias("flagged"),
+            F.lit(None).cast("double").alias("holdout_accuracy"),
+        )
     model, rows, accuracy = log_level_model(logs, seed=seed)
     labels = list(model.stages[0].labelsArray[0])
     features_and_model = PipelineModel(stages=model.stages[1:])
