@@ -27,7 +27,7 @@ from topiclake.schemas import (
 )
 from topiclake.session import new_work_dir
 from topiclake.sources import kafka
-from topiclake.sources.tables import read_messages, read_table, stream_messages
+from topiclake.sources.tables import read_messages, read_output, read_table, stream_messages
 from topiclake.streaming import archiver, sales_job
 
 
@@ -101,7 +101,9 @@ def feed_publisher_job(spark: SparkSession, base_dir: str, log_dir: str | None =
     """
     out = log_dir or os.path.join(new_work_dir(spark, "publish"), "log")
     publish_to_files(encoded_feed(spark, base_dir), out)
-    return spark.read.parquet(out).select("topic", "key", "value")
+    return read_output(spark, out, "key binary, value binary, partition int, topic string").select(
+        "topic", "key", "value"
+    )
 
 
 def table_counts(spark: SparkSession, base_dir: str) -> DataFrame:

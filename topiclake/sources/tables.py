@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +92,18 @@ def _is_folder(path: str) -> bool:
     return os.path.isdir(path.replace("file://", "", 1) if path.startswith("file:") else path)
 
 
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read back a job's Parquet output with its known schema.
+
+    A job over empty input may have written no files (or no partition
+    folders); the result is then an empty DataFrame of the same schema.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def read_topics(df: DataFrame, topics: list[str]) -> DataFrame:
     """Rows of the given topics (exact, case-sensitive names)."""
     return df.where(F.col("topic").isin(list(topics)))

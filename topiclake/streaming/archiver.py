@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 from topiclake.operators.consumers import group_start_positions
 from topiclake.operators.log_stats import running_message_count
 from topiclake.schemas import BUSINESS_TOPICS
+from topiclake.sources.tables import read_output
 from topiclake.operators.payloads import archive_rows, filter_topics
 from topiclake.streaming.runner import latest_batch, run_available
 
 ARCHIVE_COLUMNS = ["topic", "partition", "offset", "timestamp", "data", "raw", "fechaInsercion"]
+ARCHIVE_SCHEMA = (
+    "partition int, offset bigint, timestamp timestamp, data variant, raw string, "
+    "fechaInsercion timestamp, topic string"
+)
 
 
 def from_group_positions(envelopes: DataFrame, commits: DataFrame, group: str, topics: list[str]) -> DataFrame:
@@ -85,7 +90,8 @@ def run_archiver(messages: DataFrame, work_dir: str) -> None:
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    return spark.read.parquet(archive_dir).select(*ARCHIVE_COLUMNS)
+    """The stored documents (any batch folders below the topic folders are ignored)."""
+    return read_output(spark, archive_dir, ARCHIVE_SCHEMA).select(*ARCHIVE_COLUMNS)
 
 
 def backfill(messages: DataFrame, topics: list[str], archive_dir: str) -> None:
