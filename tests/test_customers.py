@@ -92,7 +92,7 @@ def _components(clientes):
         cid = r["id_cliente"]
         parent.setdefault(cid, cid)
         keys = []
-        if r["correo"] is not None and r["correo"].strip():
+        if r["correo"] is not None:
             keys.append("e:" + r["correo"].strip().lower())
         if r["telefono"] is not None:
             digits = re.sub(r"[^0-9]", "", re.split(r"[xX]", r["telefono"], maxsplit=1)[0])

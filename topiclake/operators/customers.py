@@ -175,8 +175,8 @@ def customer_registration_cohorts(clientes: DataFrame) -> DataFrame:
 
 
 def email_key(correo: Column) -> Column:
-    key = F.lower(strip_ws(correo))
-    return F.when(key != "", key)
+    """Email trimmed and lower-cased; any non-null key links, even an empty one."""
+    return F.lower(strip_ws(correo))
 
 
 def phone_key(telefono: Column) -> Column:
