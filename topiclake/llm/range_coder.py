@@ -37,38 +37,51 @@ class _Predictor:
         self.before = np.zeros(blocks, np.int64)
         self.hits_one = np.zeros(blocks, np.int32)
         self.hits_two = np.zeros(blocks, np.int32)
+        self.one_share = self.two_share = np.ones(blocks, np.int32)
+        self.steps = 0
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Both predictions and the shares of the range they get."""
-        self.at_one = self.rows + (self.last * 40503 >> 5) % _TABLE
-        self.at_two = self.rows + (self.last * 40503 + self.before * 30011 >> 4) % _TABLE
+        self.at_one = self.rows + (self.last * 40503 >> 5 & _TABLE - 1)
+        self.at_two = self.rows + (self.last * 40503 + self.before * 30011 >> 4 & _TABLE - 1)
         self.one, self.two = self.after_one[self.at_one], self.after_two[self.at_two]
-        return self.one, self.two, 1 + (self.hits_one >> 6), 1 + (self.hits_two >> 5)
+        return self.one, self.two, self.one_share, self.two_share
 
     def learn(self, ids: np.ndarray) -> None:
-        self.hits_one += ((ids == self.one) * 256 - self.hits_one) >> 3
-        self.hits_two += ((ids == self.two) * 256 - self.hits_two) >> 3
+        self.steps += 1
+        if self.steps % 4 == 0:  # every fourth id is a fair sample of how often the predictions hold
+            self.hits_one += ((ids == self.one) * 256 - self.hits_one) >> 2
+            self.hits_two += ((ids == self.two) * 256 - self.hits_two) >> 2
+            self.one_share, self.two_share = 1 + (self.hits_one >> 6), 1 + (self.hits_two >> 5)
         self.after_one[self.at_one] = ids
         self.after_two[self.at_two] = ids
         self.before, self.last = self.last, ids.astype(np.int64)
 
 
-def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ids and their shares of 2**16, each at least one."""
-    values, counts = np.unique(ids, return_counts=True)
+def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct ids, their shares of 2**16 (each at least one), and the place of every id among them."""
+    if ids.max() < 1 << 22:
+        every = np.bincount(ids)
+        values = np.flatnonzero(every)
+        counts, place = every[values], (np.cumsum(every > 0, dtype=np.int32) - 1)[ids]
+    else:
+        values, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
     total = 1 << _SLOT_BITS
     if len(values) > total:
         raise ValueError(f"a group of blocks may hold at most {total} different ids")
-    shares = 1 + counts * (total - len(values)) // max(1, counts.sum())
+    shares = 1 + counts * (total - len(values)) // counts.sum()
     shares[np.argmax(shares)] += total - shares.sum()
-    return values.astype(np.uint32), shares.astype(np.uint32)
+    return values.astype(np.uint32), shares.astype(np.uint32), place.astype(np.int32)
 
 
 def _interval(two_share, one_share, from_two, from_one, cumulated, share):
     """Start and width of an id's part of the range, in units of 2**-20."""
     rest = (1 << _SHARE_BITS) - two_share - one_share
-    start = np.where(from_two, 0, np.where(from_one, two_share << _SLOT_BITS, (two_share + one_share << _SLOT_BITS) + cumulated * rest))
-    width = np.where(from_two, two_share << _SLOT_BITS, np.where(from_one, one_share << _SLOT_BITS, share * rest))
+    start = (two_share + one_share << _SLOT_BITS) + cumulated * rest
+    width = share * rest
+    one, two = np.flatnonzero(from_one), np.flatnonzero(from_two)
+    start[one], width[one] = two_share[one] << _SLOT_BITS, one_share[one] << _SLOT_BITS
+    start[two], width[two] = 0, two_share[two] << _SLOT_BITS
     return start.astype(np.uint64), width.astype(np.uint64)
 
 
@@ -76,23 +89,22 @@ def encode(ids: np.ndarray) -> dict[str, bytes | list[int] | int]:
     """A group of blocks: the frequency table, and each block's data and checksum."""
     ids = np.ascontiguousarray(ids, "<u4")
     count = len(ids)
-    values, shares = _frequencies(ids) if count else (ids, ids)
-    blocks = -(-count // BLOCK_IDS)
-    checksums = [zlib.crc32(ids[i * BLOCK_IDS : (i + 1) * BLOCK_IDS].tobytes()) for i in range(blocks)]
     if not count:
         return {"count": 0, "values": b"", "shares": b"", "data": b"", "sizes": [], "checksums": []}
-    steps = min(count, BLOCK_IDS)
-    padded = np.concatenate([ids, np.full(blocks * BLOCK_IDS - count, values[0], np.uint32)]).reshape(blocks, BLOCK_IDS).T
-    place = np.searchsorted(values, padded[:steps])
-    cumulated = (np.cumsum(shares) - shares).astype(np.int64)
-    shares_of = shares.astype(np.int64)
+    values, shares, place = _frequencies(ids)
+    blocks, steps = -(-count // BLOCK_IDS), min(count, BLOCK_IDS)
+    checksums = [zlib.crc32(ids[i * BLOCK_IDS : (i + 1) * BLOCK_IDS].tobytes()) for i in range(blocks)]
+    place = np.concatenate([place, np.zeros(blocks * BLOCK_IDS - count, np.int32)]).reshape(blocks, BLOCK_IDS).T
+    place = np.ascontiguousarray(place[:steps])  # short of a block, all share the first id's place
+    cumulated = (np.cumsum(shares) - shares).astype(np.int32)
+    shares_of, names = shares.astype(np.int32), values.astype(np.int32)
 
     low, width = np.zeros(blocks, np.uint64), np.full(blocks, 1 << 48, np.uint64)
     digits = np.zeros((steps + 2, blocks), np.uint32)
     filled = np.zeros(blocks, np.int64)
     model = _Predictor(blocks)
     for step in range(steps):
-        now = padded[step].astype(np.int32)
+        now = names[place[step]]
         one, two, one_share, two_share = model.predict()
         from_two = now == two
         start, part = _interval(two_share, one_share, from_two, now == one, cumulated[place[step]], shares_of[place[step]])
@@ -124,8 +136,8 @@ def decode(group: dict) -> np.ndarray:
     count, sizes = group["count"], np.array(group["sizes"], np.int64)
     if not count:
         return np.zeros(0, np.uint32)
-    values, shares = np.frombuffer(group["values"], "<u4").astype(np.int32), np.frombuffer(group["shares"], "<u4").astype(np.int64)
-    cumulated = np.cumsum(shares) - shares
+    values, shares = np.frombuffer(group["values"], "<u4").astype(np.int32), np.frombuffer(group["shares"], "<u4").astype(np.int32)
+    cumulated = (np.cumsum(shares) - shares).astype(np.int32)
     slots = np.repeat(np.arange(len(values)), shares)
     blocks, steps = len(sizes), min(count, BLOCK_IDS)
     triples = np.frombuffer(group["data"], np.uint8).reshape(-1, 3).astype(np.uint64)
@@ -139,11 +151,13 @@ def decode(group: dict) -> np.ndarray:
     for step in range(steps):
         one, two, one_share, two_share = model.predict()
         unit = width >> _U(_SLOT_BITS + _SHARE_BITS)
-        target = np.minimum(code // unit, _U((1 << _SLOT_BITS + _SHARE_BITS) - 1)).astype(np.int64)
+        # Exact: both numbers have at most 48 bits, and the quotient 20.
+        target = np.minimum((code.astype(np.float64) / unit.astype(np.float64)).astype(np.int32), (1 << _SLOT_BITS + _SHARE_BITS) - 1)
         from_two = target < two_share << _SLOT_BITS
         taken = two_share + one_share
         from_one = target < taken << _SLOT_BITS
-        slot = np.maximum(target - (taken << _SLOT_BITS), 0) // ((1 << _SHARE_BITS) - taken)
+        rest = ((1 << _SHARE_BITS) - taken).astype(np.float64)
+        slot = (np.maximum(target - (taken << _SLOT_BITS), 0) / rest).astype(np.int32)
         place = slots[slot]
         now = np.where(from_two, two, np.where(from_one, one, values[place])).astype(np.int32)
         start, part = _interval(two_share, one_share, from_two, from_one, cumulated[place], shares[place])
