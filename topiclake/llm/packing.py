@@ -102,7 +102,7 @@ def cut_documents(documents: DataFrame, definition: str, capacity: int, end_id:
         seen = np.zeros(capacity + 1, np.int64)
         end = np.array([end_id], "<u4")
         for batch in batches:
-            for first, stop in slices(batch.column(1), 1 << 23):
+            for first, stop in slices(batch.column(1), 1 << 22):
                 row, piece, start, length, crc = [], [], [], [], []
                 for i, ids in enumerate(encoder.encode(batch.column(1).slice(first, stop - first))):
                     ids = np.concatenate([ids, end])

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: A cache with more words than this is emptied before the next texts; it only saves time.
-MOST_CACHED_WORDS = 1_000_000
+MOST_CACHED_WORDS = 600_000
 
 #: Words encoded in one call; a mark that no word holds stands after each.
 WORDS_PER_CALL = 200

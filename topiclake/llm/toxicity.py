@@ -154,7 +154,7 @@ def score_documents(documents: DataFrame, detector: Detector, id_column: str = "
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(batch.column(1), 1 << 23):
+            for start, stop in slices(batch.column(1), 1 << 22):
                 counts = detector.count(batch.column(1).slice(start, stop - start))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, stop - start), pa.array(counts, pa.int64()), pa.array(detector.score(counts))],
@@ -172,7 +172,7 @@ def keep_clean(documents: DataFrame, detector: Detector, most: float, text_colum
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(at).cast(pa.string())
-            for start, stop in slices(texts, 1 << 23):
+            for start, stop in slices(texts, 1 << 22):
                 clean = detector.score(detector.count(texts.slice(start, stop - start))) < most
                 yield batch.slice(start, stop - start).filter(pa.array(clean))
 
