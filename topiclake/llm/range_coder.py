@@ -151,8 +151,8 @@ def decode(group: dict) -> np.ndarray:
     for step in range(steps):
         one, two, one_share, two_share = model.predict()
         unit = width >> _U(_SLOT_BITS + _SHARE_BITS)
-        # Exact: both numbers have at most 48 bits, and the quotient 20.
-        target = np.minimum((code.astype(np.float64) / unit.astype(np.float64)).astype(np.int32), (1 << _SLOT_BITS + _SHARE_BITS) - 1)
+        # Exact: both numbers have at most 48 bits, and the quotient 20 (damaged data may give more).
+        target = np.minimum(code.astype(np.float64) / unit.astype(np.float64), (1 << _SLOT_BITS + _SHARE_BITS) - 1).astype(np.int32)
         from_two = target < two_share << _SLOT_BITS
         taken = two_share + one_share
         from_one = target < taken << _SLOT_BITS
