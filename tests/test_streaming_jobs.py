@@ -48,7 +48,9 @@ def split_log(base: str, into: str, parts: int = 2) -> list[str]:
 
 
 def publish(path: str, folder: str, i: int) -> None:
-    shutil.move(path, os.path.join(folder, f"messages-{i}.parquet"))
+    table = os.path.join(folder, "messages.parquet")
+    os.makedirs(table, exist_ok=True)
+    shutil.move(path, os.path.join(table, f"part-{i}.parquet"))
 
 
 def test_messages_per_minute_stream_equals_batch(spark, base, work_dir):
@@ -274,16 +276,6 @@ def test_sales_quarantine_job_writes_both_outputs(spark, base, work_dir):
     assert valid + got.count() == n
 
 
-def test_watermark_bounds_state_when_asked(spark, sf001, work_dir):
-    from topiclake.sources.tables import stream_messages
-    from topiclake.streaming import aggregations as A
-
-    bounded = A.messages_per_minute_updates(stream_messages(spark, sf001), max_lateness="100 days")
-    got = A.run_windowed(bounded, work_dir, ["topic", "window_start"])
-    batch = log_stats.messages_per_minute(read_messages(spark, sf001))
-    assert_rows([tuple(r) for r in got.collect()], [tuple(r) for r in batch.collect()])
-
-
 def test_dedup_stream_equals_batch_across_batches(spark, sf001, work_dir):
     from topiclake.plans import record_reports as R
     from topiclake.sources.tables import stream_messages

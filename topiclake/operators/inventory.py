@@ -66,16 +66,21 @@ def value_by_department(stock: DataFrame) -> DataFrame:
     )
 
 
-def _plain(col_name: str) -> Column:
+def plain_number(number: Column) -> Column:
     """Double -> decimal text without exponent that reads back as the same double.
 
-    Spark prints the shortest round-trip digits but switches to an exponent
-    outside [1e-3, 1e7); those values are re-spelled through a wide decimal.
+    Spark prints the shortest digits that do, but with an exponent outside
+    [1e-3, 1e7); there the decimal point is moved in the digits themselves.
     """
-    text = F.col(col_name).cast("string")
-    wide = F.expr(f"cast(try_cast(cast({col_name} as string) as decimal(38,18)) as string)")
-    trimmed = F.regexp_replace(F.regexp_replace(wide, r"0+$", ""), r"\.$", "")
-    return F.when(text.contains("E") & wide.isNotNull(), trimmed).otherwise(text)
+    text = number.cast("string")
+    part = lambda i: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+    digits = F.concat(part(2), F.regexp_replace(part(3), "^0$", ""))
+    places = part(4).try_cast("int")
+    whole = F.rpad(digits, F.greatest(F.length(digits), places + 1), "0")
+    fraction = F.substring(whole, places + 2, F.length(whole))
+    large = F.concat(F.substring(whole, F.lit(1), places + 1), F.when(fraction != "", F.concat(F.lit("."), fraction)).otherwise(""))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -places - 1), digits)
+    return F.when(places.isNull(), text).otherwise(F.concat(part(1), F.when(places >= 0, large).otherwise(small)))
 
 
 def inventory_line(df: DataFrame) -> Column:
@@ -88,7 +93,7 @@ def inventory_line(df: DataFrame) -> Column:
         F.col("company"),
         F.col("city"),
         F.col("country"),
-        _plain("price"),
+        plain_number(F.col("price")),
         to_iso_millis(F.col("updated_at")),
         F.col("contact"),
     ]

@@ -20,6 +20,16 @@ def _blocked(df: DataFrame, block: Column) -> DataFrame:
     return df.withColumn("_blk", block)
 
 
+def _with_carry(rows: DataFrame, carry: DataFrame, group: list[str]) -> DataFrame:
+    """Add each block's carried state; a null group is a group like any other."""
+    keys = [*group, "_blk"]
+    renamed = carry.select(*[F.col(k).alias(f"_of_{k}") for k in keys], "_carry")
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    return rows.join(renamed, same, "left").drop(*[f"_of_{k}" for k in keys])
+
+
 def previous_value(
     df: DataFrame,
     group: list[str],
@@ -40,7 +50,7 @@ def previous_value(
     )
     wb = Window.partitionBy(*group).orderBy("_blk")
     carry = last.select(*group, "_blk", F.lag("_last._v").over(wb).alias("_carry"))
-    joined = b.join(carry, on=[*group, "_blk"], how="left")
+    joined = _with_carry(b, carry, group)
     result = F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_prev_in"))
     return joined.withColumn(out, result).drop("_blk", "_prev_in", "_rn", "_carry")
 
@@ -60,7 +70,7 @@ def max_before(
     summary = b.groupBy(*group, "_blk").agg(F.max(value).alias("_bmax"))
     wb = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*group, "_blk", F.max("_bmax").over(wb).alias("_carry"))
-    joined = b.join(carry, on=[*group, "_blk"], how="left")
+    joined = _with_carry(b, carry, group)
     both = F.greatest(F.col("_max_in"), F.col("_carry"))
     return joined.withColumn(out, both).drop("_blk", "_max_in", "_carry")
 
@@ -81,7 +91,7 @@ def running_count(
     summary = b.groupBy(*group, "_blk").agg(F.sum(as_int).alias("_bcnt"))
     wb = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*group, "_blk", F.coalesce(F.sum("_bcnt").over(wb), F.lit(0)).alias("_carry"))
-    joined = b.join(carry, on=[*group, "_blk"], how="left")
+    joined = _with_carry(b, carry, group)
     return joined.withColumn(out, F.col("_cnt_in") + F.col("_carry")).drop("_blk", "_cnt_in", "_carry")
 
 

@@ -51,7 +51,7 @@ def topic_archiver_job(
     """Resume ``group`` on the business topics and archive every message from there."""
     work = work_dir or new_work_dir(spark, "archiver")
     commits = read_table(spark, base_dir, "group_commits")
-    tail = archiver.from_group_positions(stream_messages(spark, base_dir), commits, group, BUSINESS_TOPICS)
+    tail = archiver.from_group_positions(stream_messages(spark, base_dir), commits, group, BUSINESS_TOPICS, work)
     archiver.run_archiver(tail, work)
     return archiver.read_archive(spark, os.path.join(work, "archive"))
 
@@ -93,17 +93,24 @@ def publish_to_kafka(feed: DataFrame, servers: str) -> None:
     feed.write.format("kafka").options(**kafka.sink_options(servers)).save()
 
 
-def feed_publisher_job(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
-    """Encode the record tables as keyed JSON messages and publish them to a file log.
+def feed_publisher_job(
+    spark: SparkSession, base_dir: str, log_dir: str | None = None, servers: str | None = None
+) -> DataFrame:
+    """Encode the record tables as keyed JSON messages and publish them.
 
-    Returns the published messages as stored (their keys are random, so the
-    stored copy is the one to use).
+    Messages go to a file log and, from there, to Kafka if ``servers`` names a
+    cluster (their keys are random, so the stored copy is the one to send).
+    The progress after each round of records is kept in ``<log_dir>_progress``.
+    Returns the published messages.
     """
     out = log_dir or os.path.join(new_work_dir(spark, "publish"), "log")
     publish_to_files(encoded_feed(spark, base_dir), out)
-    return read_output(spark, out, "key binary, value binary, partition int, topic string").select(
-        "topic", "key", "value"
-    )
+    stored = read_output(spark, out, "key binary, value binary, partition int, topic string")
+    published = stored.select("topic", "key", "value")
+    if servers:
+        publish_to_kafka(published, servers)
+    publish_progress(spark, base_dir).write.mode("overwrite").parquet(f"{out}_progress")
+    return published
 
 
 def table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,11 +159,9 @@ def _split_topic(messages: DataFrame, topic: str, out: str) -> tuple[str, int, i
         _typed_table(topic, objects).write.mode("overwrite").parquet(os.path.join(out, topic))
         (
             flagged.where(~F.col("_typed"))
-            .select("topic", "partition", "offset", F.col("_text").alias("raw"))
+            .select("partition", "offset", F.col("_text").alias("raw"))
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("topic")
-            .parquet(os.path.join(out, "quarantine"))
+            .parquet(os.path.join(out, "quarantine", f"topic={topic}"))
         )
         row = seen.get
     finally:

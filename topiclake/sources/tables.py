@@ -11,7 +11,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topiclake.schemas import ENVELOPE
 from topiclake.session import configure
@@ -26,70 +26,34 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy scan at least one task per core.
-
-    Parquet splits by row group, so a log stored in few large row groups
-    scans in few tasks however many cores there are.  Payload decoding and
-    JSON parsing dominate every job over the log, so such a scan is
-    redistributed round-robin.  A large log already yields many more splits
-    than cores and is left untouched (no shuffle).
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The broker log as a batch DataFrame in the envelope shape."""
-    return spread(read_table(spark, base_dir, "messages").select([f.name for f in ENVELOPE.fields]))
+    return read_table(spark, base_dir, "messages").select([f.name for f in ENVELOPE.fields])
 
 
-def stream_messages(
-    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None
+def stream_table(
+    spark: SparkSession, base_dir: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The broker log as a stream of envelope rows.
+    """One table as a stream: its single file, or the files of its folder as they appear.
 
-    The file source needs a folder, so the folder is read with a glob that
-    keeps only the log's file(s).  Each file is read once; new files that
-    appear later are picked up by the next micro-batch.
+    The file source takes a single file only through a pattern, so the path is
+    written as one that matches nothing but the table itself.
     """
     configure(spark)
-    path = table_path(base_dir, "messages")
-    if _is_folder(path):
-        # A log stored as a folder of files: stream the folder itself.
-        source, glob = path, None
-    else:
-        # A single file: the file source needs a folder, so read the parent
-        # folder keeping only the log's file(s).
-        source, glob = base_dir, "messages*.parquet"
-    reader = spark.readStream.schema(ENVELOPE)
-    backlog_reader = spark.read.schema(ENVELOPE)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-        backlog_reader = backlog_reader.option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-    # The same files read as a batch show how many scan tasks they yield;
-    # a backlog of few large row groups is spread so parsing uses every core.
-    backlog = backlog_reader.parquet(source)
-    if spread(backlog) is not backlog:
-        stream = stream.repartition(spark.sparkContext.defaultParallelism)
-    return stream
+    return reader.parquet(os.path.join(base_dir, f"{name}.parque[t]"))
 
 
-def _is_folder(path: str) -> bool:
-    """Local paths are checked; remote URIs are taken to name a folder of files."""
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.isdir(path.replace("file://", "", 1) if path.startswith("file:") else path)
+def stream_messages(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The broker log as a stream of envelope rows."""
+    return stream_table(spark, base_dir, "messages", ENVELOPE, max_files_per_trigger)
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written to the path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -100,10 +64,7 @@ def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
-
-
-def read_topics(df: DataFrame, topics: list[str]) -> DataFrame:
-    """Rows of the given topics (exact, case-sensitive names)."""
-    return df.where(F.col("topic").isin(list(topics)))

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclake.operators.consumers import group_start_positions
 from topiclake.operators.log_stats import running_message_count
 from topiclake.schemas import BUSINESS_TOPICS
-from topiclake.sources.tables import read_output
+from topiclake.sources.tables import is_missing, read_output
 from topiclake.operators.payloads import archive_rows, filter_topics
 from topiclake.streaming.runner import latest_batch, run_available
 
@@ -26,13 +27,24 @@ ARCHIVE_SCHEMA = (
 )
 
 
-def from_group_positions(envelopes: DataFrame, commits: DataFrame, group: str, topics: list[str]) -> DataFrame:
-    """Messages at or after the group's last committed offset of each partition.
+def from_group_positions(
+    envelopes: DataFrame, commits: DataFrame, group: str, topics: list[str], work_dir: str
+) -> DataFrame:
+    """Messages at or after the group's committed offset of each partition at the first start.
 
-    Works on a stream too: the positions are a static table joined to each
-    micro-batch (a stream-static join), one row per partition.
+    The positions are kept in the work folder: a restart uses them again, so
+    what the group commits in between takes no message away from the stream.
+    Read back, the table (one row per partition) has its real, small size, and
+    messages are not shuffled to join it.
     """
-    starts = group_start_positions(commits, group, topics)
+    spark, path = envelopes.sparkSession, os.path.join(work_dir, "start_positions")
+    try:
+        starts = spark.read.parquet(path)
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        group_start_positions(commits, group, topics).coalesce(1).write.parquet(path)
+        starts = spark.read.parquet(path)
     src = filter_topics(envelopes, topics)
     joined = src.join(starts, ["topic", "partition"])
     return joined.where(F.col("offset") >= F.col("_start")).drop("_start")

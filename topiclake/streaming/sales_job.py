@@ -17,12 +17,14 @@ import time
 from collections.abc import Callable
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topiclake.operators.payloads import filter_topic, filter_topics, typed_sales
 from topiclake.schemas import BATCH_METRIC, SALES_JOB_TOPICS, SALES_TOPIC, TYPED_SALE
+from topiclake.sources.tables import is_missing
 from topiclake.streaming.runner import run_available
 
 Clock = Callable[[], datetime]
@@ -119,7 +121,10 @@ def read_sales_output(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def read_metrics_output(spark: SparkSession, work_dir: str) -> DataFrame:
     path = os.path.join(work_dir, "metricas_sistema")
-    if not os.path.isdir(path) and "://" not in path:
+    try:
+        rows = spark.read.schema(BATCH_METRIC).json(path)
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], BATCH_METRIC)
-    rows = spark.read.schema(BATCH_METRIC).json(path)
     return rows.select([F.col(f.name) for f in BATCH_METRIC.fields])
