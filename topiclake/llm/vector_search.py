@@ -1,11 +1,11 @@
 """Exact top-k search by inner product over an impact-ordered index.
 
 Components are whole numbers, floor(scale * x).  The index holds blocks of
-vectors; in a block, each dimension's postings are cut into segments of like
-values.  A query works through segments in the order of the largest impact
-|query component * value| that they can have, adding up scores, and stops as
-soon as the impacts still possible prove which vectors cannot be among the
-best.  The others are scored exactly.
+vectors; a block's postings (vector, dimension, value) are ordered by impact,
+the number of bits of |value|.  Queries take the segments of equal impact from
+the highest down and add up scores.  A query stops as soon as what the lower
+segments can still add proves which vectors cannot be among the best; the
+others are scored exactly.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from topiclake.llm.staging import Staging
 
 BLOCK_VECTORS = 8192
-SEGMENTS = 16  # of a dimension in a block
+QUERIES_AT_ONCE = 256
 _PARTS = 64  # of the index; every query block meets every part
 
 
@@ -54,39 +54,38 @@ def _blocks(batches: Iterator[pa.RecordBatch], scale: int) -> Iterator[tuple[np.
 
 
 def _index_block(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of each dimension by value, and its segments: dimension, start, stop, lowest, highest."""
-    order = np.argsort(vectors, axis=0, kind="stable").astype(np.int32)
-    cuts = np.unique(np.linspace(0, len(vectors), min(SEGMENTS, len(vectors)) + 1).astype(np.int64))
-    dimension = np.repeat(np.arange(vectors.shape[1]), len(cuts) - 1)
-    start, stop = np.tile(cuts[:-1], vectors.shape[1]), np.tile(cuts[1:], vectors.shape[1])
-    low, high = vectors[order[start, dimension], dimension], vectors[order[stop - 1, dimension], dimension]
-    return np.ascontiguousarray(order.T), np.stack([dimension, start, stop, low, high])
-
-
-def _best(query: np.ndarray, own: np.ndarray, vectors: np.ndarray, order: np.ndarray, segments: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions that can be among the k best besides ``own``, and their exact scores."""
-    dimension, start, stop, low, high = segments
-    impact = np.maximum(np.abs(query[dimension] * low), np.abs(query[dimension] * high))
-    by_impact = np.argsort(-impact, kind="stable")
-    scores = np.zeros(len(vectors), np.float64)
-    scores[own] = -np.inf
-    wanted = k + len(own)
-    possible = np.arange(len(vectors))
-    done, limit = 0, float(impact[by_impact[0]]) if len(impact) else 0.0
-    while done < len(by_impact) and len(possible) > max(wanted, len(vectors) // 8):
-        limit /= 2
-        upto = max(done + 1, int(np.searchsorted(-impact[by_impact], -limit, side="right")))
-        for segment in by_impact[done:upto].tolist():
-            at = order[dimension[segment], start[segment] : stop[segment]]
-            scores[at] += query[dimension[segment]] * vectors[at, dimension[segment]]
-        done = upto
-        left = np.zeros(len(query), np.int64)
-        np.maximum.at(left, dimension[by_impact[done:]], impact[by_impact[done:]])
-        if len(scores) > wanted:
-            least = np.partition(scores, len(scores) - wanted)[len(scores) - wanted]
-            possible = np.flatnonzero(scores >= least - 2 * float(left.sum()))
-    possible = possible[~np.isin(possible, own)]
-    return possible, vectors[possible] @ query
+    """Postings (places in the flat block) by falling impact, and each segment's impact and end."""
+    impact = np.frexp(np.abs(vectors).ravel().astype(np.float64))[1]
+    order = np.argsort(-impact, kind="stable").astype(np.int32)
+    levels, counts = np.unique(-impact, return_counts=True)
+    return order, np.stack([-levels, np.cumsum(counts)])
+
+
+def _best(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, order: np.ndarray, segments: np.ndarray, k: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each query: its id, the k best ids of the block besides its own, and their exact scores."""
+    scores = np.where(query_ids[:, None] == ids[None, :], -np.inf, 0.0)
+    size, active, start = np.abs(queries).sum(axis=1), np.arange(len(queries)), 0
+    for impact, stop in segments.T.tolist():
+        segment = np.zeros(vectors.size)
+        segment[order[start:stop]] = vectors.ravel()[order[start:stop]]
+        scores[active] += queries[active].astype(np.float64) @ segment.reshape(vectors.shape).T
+        start = stop
+        # Values not yet seen are below 2 ** (impact - 1).
+        left = size[active] * max(2 ** (impact - 1) - 1, 0) if stop < vectors.size else np.zeros(len(active))
+        place = max(len(ids) - k, 0)
+        least = np.partition(scores[active], place, axis=1)[:, place] - 2 * left
+        possible = (scores[active] >= least[:, None]) & (scores[active] > -np.inf)
+        done = (possible.sum(axis=1) <= max(k, len(ids) // 64)) | (stop == vectors.size)
+        for row in np.flatnonzero(done).tolist():
+            at = np.flatnonzero(possible[row])
+            exact = vectors[at] @ queries[active[row]]
+            first = np.lexsort((ids[at], -exact))[:k]
+            yield int(query_ids[active[row]]), ids[at][first], exact[first]
+        active = active[~done]
+        if not len(active):
+            break
 
 
 def top_vectors(
@@ -122,13 +121,14 @@ def top_vectors(
                 read = lambda name, kind=np.int64: np.frombuffer(batch.column(name)[row].as_buffer(), kind)  # noqa: B023
                 size = batch.column("size")[row].as_py()
                 ids, rows = read("ids"), read("vectors").reshape(-1, size)
-                order, segments = read("order", np.int32).reshape(size, -1), read("segments").reshape(5, -1)
-                found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-                for query_id, query in zip(read("query_ids"), read("queries").reshape(-1, size), strict=True):
-                    at, scores = _best(query, np.flatnonzero(ids == query_id), rows, order, segments, k)
-                    first = np.lexsort((ids[at], -scores))[:k]
-                    found.append((np.full(len(first), query_id), ids[at][first], scores[first]))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["query_id", "id", "score"])
+                order, segments = read("order", np.int32), read("segments").reshape(2, -1)
+                asked_ids, asked = read("query_ids"), read("queries").reshape(-1, size)
+                for start in range(0, len(asked), QUERIES_AT_ONCE):
+                    part = slice(start, start + QUERIES_AT_ONCE)
+                    found = list(_best(asked_ids[part], asked[part], ids, rows, order, segments, k))
+                    columns = [np.repeat([q for q, _, _ in found], [len(own) for _, own, _ in found])]
+                    columns += [np.concatenate([one[i] for one in found]) for i in (1, 2)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "id", "score"])
 
     index = usable(vectors).mapInArrow(build, "size bigint, ids binary, vectors binary, order binary, segments binary")
     index = staging.keep(index.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(_PARTS))))
