@@ -96,6 +96,18 @@ def test_encoder_equals_library(name):
     assert [ids.tolist() for ids in TextEncoder(tokenizer_file(name)).encode(pa.array(own))] == want
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_parts_are_cut_where_no_token_reaches(name):
+    """Random mixtures (made up for the test) of what split patterns treat specially."""
+    pieces = [" ", "  ", "\n", "\n\n", "\t", "\r\n", "'", "'t", "'ll", "a", "B", "xyz", "é", "ß", "×", "n\u0303", "\u0301", "\u00a0", "\u3000"]
+    pieces += ["\u0085", "\x01", "\x1c", "5", "12", "½", ",", "...", "-", "(", "<|endoftext|>", "漢字", "\u1100", "\u1161", "👍🏽", "Σ", "İ", "_"]
+    draw = np.random.default_rng(11)
+    own = ["".join(draw.choice(pieces, draw.integers(0, 12))) for _ in range(20_000)]
+    encoder = TextEncoder(tokenizer_file(name))
+    want = encoder.tokenizer.encode_batch(own, add_special_tokens=False)
+    assert [ids.tolist() for ids in encoder.encode(pa.array(own))] == [one.ids for one in want]
+
+
 def test_byte_bpe_equals_reference_and_decodes(documents):
     content = tokenizer_file("byte_bpe_50k.tiktoken")
     ranks = byte_bpe.read_ranks(content)
