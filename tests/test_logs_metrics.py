@@ -315,3 +315,6 @@ def test_stock_table_upserts_versions(spark, sf001, work_dir):
     upsert_stock(table, snapshots.where(F.col("updated_at") < "2026-11-20"))
     final = upsert_stock(table, snapshots.where(F.col("updated_at") >= "2026-11-20"))
     assert_df(final, [tuple(r) for r in current_stock(snapshots).collect()])
+    again = snapshots.where(F.col("updated_at") < "2026-11-20").orderBy(F.desc("updated_at"))
+    final = upsert_stock(table, again)  # merged before, in another order: nothing changes
+    assert_df(final, [tuple(r) for r in current_stock(snapshots).collect()])

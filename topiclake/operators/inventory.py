@@ -38,15 +38,26 @@ def merge_stock(table: DataFrame, snapshots: DataFrame) -> DataFrame:
     return agg.select("item_id", *[F.col(f"_c.{c}").alias(c) for c in INVENTORY_FIELDS[1:]], "snapshots")
 
 
-def upsert_stock(table_dir: str, snapshots: DataFrame) -> DataFrame:
+def batch_digest(snapshots: DataFrame) -> str:
+    """Names a batch by its rows, whatever their order: equal batches have equal names."""
+    rows = snapshots.select(*INVENTORY_FIELDS)
+    nulls = [F.isnull(c) for c in rows.columns]  # the hash itself passes over nulls
+    parts = [F.sum(F.xxhash64(F.lit(salt), *rows.columns, *nulls).cast("decimal(38,0)")) for salt in (1, 2)]
+    count, *sums = rows.agg(F.count(F.lit(1)), *parts).first()
+    return ":".join(str(x) for x in (count, *sums))
+
+
+def upsert_stock(table_dir: str, snapshots: DataFrame, batch: str | None = None) -> DataFrame:
     """Upsert a batch of snapshots into the stock table kept at ``table_dir``.
 
-    Each call writes the next version of the table.  Snapshots carry no log
-    position, so applying the same batch twice counts its snapshots twice.
+    Each new batch writes the next version of the table; one that was merged
+    before changes nothing.  ``batch`` names the batch; without a name, it is
+    known by its rows.
     """
     return write_next(
         snapshots.sparkSession,
         table_dir,
+        batch or batch_digest(snapshots),
         lambda table: current_stock(snapshots) if table is None else merge_stock(table, snapshots),
     )
 

@@ -24,7 +24,7 @@ LOAD_STATES = ["idle", "normal", "saturated"]
 KNOWN_LEVELS = ["INFO", "WARN", "ERROR"]
 
 
-def host_metric_clusters(metricas: DataFrame, seed: int = 7, max_iter: int = 50, tol: float = 1e-4) -> DataFrame:
+def host_metric_clusters(metricas: DataFrame, seed: int = 7, tol: float = 1e-4) -> DataFrame:
     """Assign every complete reading to one of three load states by k-means.
 
     k-means (k-means|| start, Lloyd iterations until the centers move less
@@ -44,7 +44,12 @@ def host_metric_clusters(metricas: DataFrame, seed: int = 7, max_iter: int = 50,
         names = spark.createDataFrame(centers_rows, schema)
         assigned = features.withColumn("cluster", F.lit(0))
     else:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(features)
+        iterations = 50
+        kmeans = KMeans(k=k, seed=seed, tol=tol, featuresCol="features")
+        model = kmeans.setMaxIter(iterations).fit(features)
+        while model.summary.numIter >= iterations:  # the centers still moved
+            iterations *= 4
+            model = kmeans.setMaxIter(iterations).fit(features)
         centers = model.clusterCenters()
         order = sorted(range(len(centers)), key=lambda i: float(sum(centers[i])))
         states = LOAD_STATES if len(order) == 3 else ["idle", "saturated"]

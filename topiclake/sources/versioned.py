@@ -83,17 +83,22 @@ def merge_positions(
     return read_version(spark, root, nxt)
 
 
-def write_next(spark: SparkSession, root: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+def write_next(spark: SparkSession, root: str, batch: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
     """Write version ``n + 1`` of a table from ``merge(latest or None)``; return it.
 
-    For tables whose incoming rows carry no log position (so no ledger):
-    the new version is complete once its (empty) ``applied`` marker exists.
+    For tables whose incoming rows carry no log position: ``applied`` holds
+    the name of the batch that made each version, and a batch merged before is
+    skipped.  The new version is complete once that name is written.
     """
     v = latest_complete(spark, root)
+    if v is not None:
+        applied = spark.read.schema("batch string, v int").parquet(os.path.join(root, "applied"))
+        if not applied.where((F.col("batch") == batch) & (F.col("v") <= v)).isEmpty():
+            return read_version(spark, root, v)
     latest = None if v is None else read_version(spark, root, v)
     nxt = 0 if v is None else v + 1
     merge(latest).write.mode("overwrite").parquet(os.path.join(root, "current", f"v={nxt}"))
-    spark.createDataFrame([(nxt,)], "version long").write.mode("overwrite").parquet(
+    spark.createDataFrame([(batch,)], "batch string").write.mode("overwrite").parquet(
         os.path.join(root, "applied", f"v={nxt}")
     )
     return read_version(spark, root, nxt)
