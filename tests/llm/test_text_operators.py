@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from topiclake.llm import byte_bpe, chat, private_data, quality_rules, range_coder, toxicity
+from topiclake.llm import byte_bpe, chat, near_duplicates, private_data, quality_rules, range_coder, toxicity
 from topiclake.llm.near_duplicates import Similarity, near_duplicate_groups
 from topiclake.llm.packing import pack_documents, plan
 from topiclake.llm.site_quality import SiteQuality
@@ -77,6 +77,21 @@ def test_near_duplicate_groups(documents, words, percent):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
+def test_edited_copies_of_one_text(spark, monkeypatch):
+    """Many copies share buckets, but only some of them are alike enough."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 1 << 18)
+    draw = np.random.default_rng(5)
+    rows = []
+    for i in range(400):
+        words = [f"w{n}" for n in range(100)]
+        for at in draw.choice(100, 2, replace=False):
+            words[at] = f"n{draw.integers(0, 10**9)}"
+        rows.append((i, " ".join(words)))
+    copies = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_groups(copies, Similarity(3, 90)).collect()}
+    assert got == components(copies.collect(), 3, 90)
+
+
 def test_empty_tables(spark, work_dir):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     definition = tokenizer_file("word_bpe_49k.json")

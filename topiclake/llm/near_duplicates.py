@@ -11,7 +11,10 @@ Jaccard similarity of their full sets reaches the threshold.
    shares most buckets with others (the least edited copy) and the smallest
    id, then, in each later round, another member.  Only members that are not
    yet in one component are compared, and rounds go on until one adds no link.
-3. A pair's signatures are compared batch by batch; it is dropped as soon as
+3. What pivots cannot tell is compared in full: in every bucket that still has
+   members of several components, each pair across them.  Large buckets are
+   dealt out in cells, the pairs between two blocks of members.
+4. A pair's signatures are compared batch by batch; it is dropped as soon as
    the posterior probability of reaching the threshold falls below
    ``miss_probability``.  Survivors are confirmed on the full sets.
 """
@@ -22,6 +25,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,9 @@ from topiclake.llm.words import ShingleSets, mix, shingle_sets, slices
 
 MOST_HASHES = 288
 
+#: Bytes of signatures and sets in a block of members; a cell holds two blocks.
+BLOCK_BYTES = 1 << 21
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -184,6 +191,99 @@ def _confirmer(rule: Similarity):
     return confirm
 
 
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each cell (band, left, right); they come sorted by it."""
+    held, key = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(name).to_numpy() for name in ("band", "left", "right")])
+        edges = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+        for start, stop in pairwise([0, *edges.tolist(), batch.num_rows]):
+            if held and tuple(keys[:, start]) != key:
+                yield pa.Table.from_batches(held)
+                held = []
+            key = tuple(keys[:, start])
+            held.append(batch.slice(start, stop - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _candidates(cell: pa.Table, limits: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the pairs across components that the signatures leave possible, sorted by the first."""
+    found = np.frombuffer(b"".join(cell["signature"].to_pylist()), np.uint32).reshape(cell.num_rows, -1).T.copy()
+    root = cell["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+    block, left, right = cell["block"].to_numpy(), cell["left"][0].as_py(), cell["right"][0].as_py()
+    one, two = np.flatnonzero(block == left), np.flatnonzero(block == right)
+    possible = root[one][:, None] != root[two]
+    if left == right:
+        possible &= one[:, None] < two
+    matches = np.zeros(possible.shape, np.uint16)
+    for column in found[: limits[0][0]]:
+        matches += column[one][:, None] == column[two]
+    x, y = np.nonzero(possible & (matches >= limits[0][1]))
+    matches, x, y = matches[x, y], one[x], two[y]
+    for (done, _), (upto, least) in pairwise(limits):
+        for column in found[done:upto]:
+            matches += column[x] == column[y]
+        still = matches >= least
+        matches, x, y = matches[still], x[still], y[still]
+    return x, y
+
+
+def _comparer(rule: Similarity):
+    """(band, left, right, block, id, root, signature, shingles) -> the linked pairs (a, b) across components"""
+    limits = rule.fewest_matches()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches):
+            x, y = _candidates(cell, limits)
+            if not len(x):
+                continue
+            sets = [np.frombuffer(value, np.uint64) for value in cell["shingles"].to_pylist()]
+            sizes = np.array([len(values) for values in sets])
+            distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+            sets = np.split(codes, np.cumsum(sizes)[:-1])
+            linked = np.zeros(len(x), bool)
+            for start, stop in pairwise([0, *(np.flatnonzero(np.diff(x)) + 1).tolist(), len(x)]):
+                own = np.zeros(len(distinct), np.int64)
+                own[sets[x[start]]] = 1
+                others = y[start:stop]
+                starts = np.cumsum(sizes[others]) - sizes[others]
+                both = np.add.reduceat(own[np.concatenate([sets[i] for i in others])], starts)
+                linked[start:stop] = 100 * both >= rule.least_percent * (sizes[x[start]] + sizes[others] - both)
+            ids = cell["id"].combine_chunks()
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(x[linked])), ids.take(pa.array(y[linked]))], ["a", "b"])
+
+    return compare
+
+
+def _in_cells(members: DataFrame) -> DataFrame:
+    """``members`` (band, id, root, bytes) with block, and once for each cell (left, right) they are in.
+
+    The largest component of a large bucket has blocks of its own, which are
+    never compared with each other: a few others cost a few comparisons each.
+    """
+    blocks = lambda size: F.ceil(size / BLOCK_BYTES).cast("int")
+    roots = members.groupBy("band", "root").agg(F.sum("bytes").alias("bytes"))
+    buckets = roots.groupBy("band").agg(
+        F.max_by("root", F.struct("bytes", "root")).alias("main"), F.max("bytes").alias("inside"), F.sum("bytes").alias("all")
+    )
+    small = F.col("all") <= BLOCK_BYTES
+    buckets = buckets.select(
+        "band",
+        F.when(~small, F.col("main")).alias("main"),
+        F.when(small, 0).otherwise(blocks(F.col("inside"))).alias("inner"),
+        F.when(small, 1).otherwise(blocks(F.col("all") - F.col("inside"))).alias("outer"),
+    )
+    draw = lambda count: F.pmod(F.xxhash64("id", F.lit("block")), F.col(count)).cast("int")
+    is_main = F.equal_null("root", "main") & F.col("main").isNotNull()
+    placed = members.join(buckets, "band").withColumn("block", F.when(is_main, F.col("outer") + draw("inner")).otherwise(draw("outer")))
+    last = F.when(F.col("block") >= F.col("outer"), F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    return placed.select("band", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "id", "root")
+
+
 def connect(staging: Staging, links: DataFrame) -> DataFrame:
     """(id, root) of every id in ``links`` (a, b): equal roots, same component.
 
@@ -276,6 +376,19 @@ def near_duplicate_groups(
             break
         tried, links = tried.union(untried), links.union(more)
 
+    # Pairs of buckets of two have all been tried, and equal buckets of several bands need one comparison.
+    open_buckets = placed.join(split.select("band"), "band").groupBy("band").agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y")
+    )
+    open_buckets = staging.keep(open_buckets.where("size > 2").groupBy("size", "x", "y").agg(F.min("band").alias("band")).select("band"))
+    weights = sets.select("id", (F.length("signature") + F.length("shingles")).cast("bigint").alias("bytes"))
+    members = staging.keep(placed.join(open_buckets, "band").join(weights, "id"))
+    cells = staging.keep(_in_cells(members)).join(sets, "id").select("band", "left", "right", "block", "id", "root", "signature", "shingles")
+    cells = cells.repartition("band", "left", "right").sortWithinPartitions("band", "left", "right")
+    across = staging.keep(cells.mapInArrow(_comparer(rule), f"a {kind}, b {kind}"))
+    if not across.isEmpty():
+        roots = connect(staging, links.union(across))
+
     label = roots.groupBy("root").agg(F.min("id").alias("low"))
     of_class = staging.keep(roots.join(label, "root").select(F.col("id").alias("first"), "low"))
     named = staging.keep(
