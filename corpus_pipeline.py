@@ -31,9 +31,17 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: five-word shingles, at least 80 % alike."""
-    kept = near_duplicate_groups(docs, Similarity(shingle_words=5, least_percent=80)).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates: five-word shingles, at least 80 % alike.
+
+    Where ids are missing or repeated, a row is told by its id and text together.
+    """
+    rule, rows, key = Similarity(shingle_words=5, least_percent=80), docs, "doc_id"
+    if not docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        digest = F.coalesce(F.sha2(F.col("text").cast("binary"), 256), F.lit(""))
+        row = F.struct(F.isnull("doc_id").alias("missing"), F.col("doc_id"), digest.alias("digest"))  # present ids come first
+        rows, key = docs.dropDuplicates(["doc_id", "text"]).withColumn("_row", row), "_row"
+    kept = near_duplicate_groups(rows, rule, key).where("kept").select(key)
+    return rows.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

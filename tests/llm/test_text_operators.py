@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from topiclake.llm import byte_bpe, chat, near_duplicates, private_data, quality_rules, range_coder, toxicity
 from topiclake.llm.near_duplicates import Similarity, near_duplicate_groups
 from topiclake.llm.packing import pack_documents, plan
@@ -92,6 +93,14 @@ def test_edited_copies_of_one_text(spark, monkeypatch):
     assert got == components(copies.collect(), 3, 90)
 
 
+def test_missing_and_repeated_ids_in_the_pipeline(spark):
+    one, two, three = (" ".join(f"{kind}{n}" for n in range(60)) for kind in "abc")
+    rows = [(1, one), (1, one), (None, two), (None, two), (None, f"{one} more"), (2, three), (2, f"{two} more"), (3, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = [tuple(row) for row in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, one), (2, three), (2, f"{two} more"), (3, None), (None, None)], key=str)
+
+
 def test_empty_tables(spark, work_dir):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     definition = tokenizer_file("word_bpe_49k.json")
