@@ -201,6 +201,15 @@ def test_plan_finds_exact_fillings():
     assert sum(times for times, _ in plan({10: 7, 1: 10}, 10)) == 8
 
 
+def test_plan_of_many_equal_lengths():
+    """Using the filling of least waste as often as possible would take 375 sequences, best fit takes 317."""
+    lengths = {800: 200, 700: 400, 300: 600}
+    patterns = plan(lengths, 2048)
+    assert sum(times for times, _ in patterns) <= 317
+    assert all(sum(pattern) <= 2048 for _, pattern in patterns)
+    assert {x: sum(times * pattern.count(x) for times, pattern in patterns) for x in lengths} == lengths
+
+
 def test_quality_measures_and_policies(spark, documents):
     ledger = quality_rules.rule_ledger(documents)
     source = {r["doc_id"]: r["text"] or "" for r in documents.collect()}

@@ -1,16 +1,17 @@
 """Packing documents into training sequences of a fixed number of tokens.
 
 Pieces of equal length are interchangeable, so the packing is planned on the
-histogram of lengths (at most ``capacity`` rows, whatever the data's size) by
-bin completion: the longest remaining piece opens a sequence, a branch and
-bound search finds the filling that wastes least, and the pattern is used as
-often as the histogram allows.  Spark then gives every piece its place from
-its rank among the pieces of its length.
+histogram of lengths (at most ``capacity`` rows, whatever the data's size).
+The best-fit-decreasing plan and one of least-waste fillings come first; while
+the better one has more sequences than the tokens need, a branch and bound
+search over fillings looks for a plan with fewer.  Spark then gives every piece
+its place from its rank among the pieces of its length.
 """
 
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,11 @@ from topiclake.llm.words import slices
 #: Branches of one search; beyond them the best filling found so far is used.
 MOST_BRANCHES = 20_000
 
+#: Steps of the search for a plan with fewer sequences; beyond them the best plan found so far is used.
+MOST_STEPS = 300_000
+
+Patterns = list[tuple[int, list[int]]]
+
 
 def best_filling(room: int, lengths: list[int], counts: dict[int, int]) -> list[int]:
     """The lengths, longest first, that fill ``room`` with least waste.
@@ -56,8 +62,108 @@ def best_filling(room: int, lengths: list[int], counts: dict[int, int]) -> list[
     return best
 
 
-def plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
-    """(number of sequences, lengths in them) so that every piece has a place."""
+def best_fit_decreasing(histogram: dict[int, int], capacity: int) -> Patterns:
+    """Every piece, longest first, goes where it leaves least room; equal sequences are filled together."""
+    rooms: list[int] = []
+    filled: dict[int, Patterns] = {}
+
+    def put(room: int, times: int, pattern: list[int]) -> None:
+        if times and room not in filled:
+            insort(rooms, room)
+        if times:
+            filled.setdefault(room, []).append((times, pattern))
+
+    for length in sorted(histogram, reverse=True):
+        count = histogram[length]
+        while count:
+            at = bisect_left(rooms, length)
+            if at < len(rooms):
+                room = rooms[at]
+                times, pattern = filled[room].pop()
+                if not filled[room]:
+                    del filled[room], rooms[at]
+            else:
+                room, times, pattern = capacity, max(1, count // (capacity // length)), []
+            uses = min(room // length, count)
+            full = min(times, count // uses)
+            put(room - uses * length, full, [*pattern, *[length] * uses])
+            put(room, times - full, pattern)
+            count -= full * uses
+    return [entry for entries in filled.values() for entry in entries]
+
+
+def _choices(counts: dict[int, int], capacity: int, waste: int) -> Iterator[tuple[int, list[int]] | None]:
+    """(times, pattern) for the longest piece, wasting at most ``waste`` in all; None for a step without one.
+
+    Only fillings that no remaining piece could be added to are visited.
+    """
+    longest = max(length for length, count in counts.items() if count)
+    lengths = sorted((length for length, count in counts.items() if count), reverse=True)
+    rest = [0] * (len(lengths) + 1)
+    for i in range(len(lengths) - 1, -1, -1):
+        rest[i] = rest[i + 1] + lengths[i] * counts[lengths[i]]
+    stack: list[tuple[int, int, list[int]]] = [(0, capacity - longest, [longest])]
+    while stack:
+        yield None
+        start, room, pattern = stack.pop()
+        while start < len(lengths) and lengths[start] > room:
+            start += 1
+        if room - rest[start] > waste:
+            continue
+        if start < len(lengths):
+            stack.append((start + 1, room, pattern))
+            if pattern.count(lengths[start]) < counts[lengths[start]]:
+                stack.append((start, room - lengths[start], [*pattern, lengths[start]]))
+        elif room <= waste and not any(x <= room and pattern.count(x) < counts[x] for x in lengths):
+            times = min(counts[x] // pattern.count(x) for x in set(pattern))
+            for fewer in range(min(times, waste // room) if room else times, 0, -1):
+                yield fewer, pattern
+
+
+def search(histogram: dict[int, int], capacity: int, most: int) -> Patterns | None:
+    """A plan of at most ``most`` sequences, or None if there is none or the steps run out."""
+    counts = dict(histogram)
+    waste = most * capacity - sum(length * count for length, count in counts.items())
+    if waste < 0:
+        return None
+    patterns: Patterns = []
+    levels = [_choices(counts, capacity, waste)]
+    for _ in range(MOST_STEPS):
+        choice = next(levels[-1], False)
+        if choice is None:
+            continue
+        if choice is False:
+            levels.pop()
+            if not levels:
+                return None
+            times, pattern = patterns.pop()
+            sign = 1
+        else:
+            times, pattern = choice
+            patterns.append(choice)
+            sign = -1
+        for length in pattern:
+            counts[length] += sign * times
+        waste += sign * times * (capacity - sum(pattern))
+        if choice:
+            if not any(counts.values()):
+                return patterns
+            levels.append(_choices(counts, capacity, waste))
+    return None
+
+
+def plan(histogram: dict[int, int], capacity: int) -> Patterns:
+    """(number of sequences, lengths in them) so that every piece has a place, in as few sequences as found."""
+    histogram = {length: count for length, count in histogram.items() if count}
+    size = lambda patterns: sum(times for times, _ in patterns)
+    best = min(least_waste(histogram, capacity), best_fit_decreasing(histogram, capacity), key=size)
+    while better := search(histogram, capacity, size(best) - 1):
+        best = better
+    return best
+
+
+def least_waste(histogram: dict[int, int], capacity: int) -> Patterns:
+    """The longest piece's best filling, as often as the counts allow, then the next."""
     counts = {length: count for length, count in histogram.items() if count}
     patterns = []
     while counts:
