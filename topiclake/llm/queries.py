@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclake.llm import byte_bpe, private_data, quality_rules, toxicity
+from topiclake.llm.decontamination import find_benchmark_passages
 from topiclake.llm.near_duplicates import Similarity, near_duplicate_groups
 from topiclake.llm.packing import pack_documents
 from topiclake.llm.site_quality import SiteQuality
@@ -116,3 +117,13 @@ def byte_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
     encoded = byte_bpe.encode_documents(documents, ranks).select("doc_id", "ids")
     return encoded.mapInArrow(digest, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of each document that repeat ten-word passages of benchmark items, and which items."""
+    found = find_benchmark_passages(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+    return found.select(
+        *("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items")),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
