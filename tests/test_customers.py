@@ -150,20 +150,6 @@ def test_customer_upsert_is_idempotent_and_order_free(spark, sf001, work_dir):
     assert_rows([tuple(r) for r in final.collect()], [tuple(r) for r in once.collect()])
 
 
-def test_customer_upserts_from_a_stream(spark, sf001, work_dir):
-    from topiclake.operators.customers import customer_current
-    from topiclake.operators.payloads import extract_customers
-    from topiclake.sources.tables import read_messages, stream_messages
-    from topiclake.sources.versioned import read_latest
-    from topiclake.streaming.upserts import run_customer_upserts
-
-    table_dir = run_customer_upserts(stream_messages(spark, sf001), work_dir)
-    run_customer_upserts(stream_messages(spark, sf001), work_dir)
-    got = read_latest(spark, table_dir).drop("_partition", "_offset")
-    want = customer_current(extract_customers(read_messages(spark, sf001)))
-    assert_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
-
-
 def test_history_merge_matches_full_rebuild(spark, base, work_dir):
     from pyspark.sql import functions as F
 

@@ -72,7 +72,7 @@ def test_archiver_batch_replayed_once(spark, sf001, work_dir):
     commits = read_table(spark, sf001, "group_commits")
     tail = archiver.from_group_positions(
         stream_messages(spark, sf001), commits, "archivador-documentos",
-        ["ventas_json", "inventario_csv", "clientes_sql", "logs", "metricas"],
+        ["ventas_json", "inventario_csv", "clientes_sql", "logs", "metricas"], work_dir,
     )
     out, progress = os.path.join(work_dir, "archive"), os.path.join(work_dir, "progress")
     fn = failing_once(archiver.archive_writer(out, progress), os.path.join(work_dir, "crashed"))

@@ -235,3 +235,24 @@ def customer_identity_groups(clientes: DataFrame, max_rounds: int = 200) -> Data
     return labels.join(sizes, "label").select(
         "id_cliente", F.col("label").alias("group_id"), F.col("group_size").cast("long")
     )
+
+
+def master_records(current: DataFrame, groups: DataFrame) -> DataFrame:
+    """One record per group of customers that share contact details, from its latest known values.
+
+    ``current`` is the current customer table and ``groups`` maps each id to its
+    group (``customer_identity_groups``).  Every value comes from the latest row
+    that has one; the parts of an address come together from the latest row with a
+    street, or else from the latest row.  All of it is maxima, which are combined
+    before the shuffle, so a very large group is no burden.
+    """
+    order = ["updated_at", "id_cliente"]
+    known = lambda name: F.max(F.when(F.col(name).isNotNull(), F.struct(*order, name))).alias(f"_{name}")
+    own = ["nombre", "apellido", "correo", "telefono", "fecha_registro", "estado"]
+    place = F.struct(F.col("direccion").isNotNull().alias("has_street"), *order, "direccion", "ciudad", "pais")
+    rows = current.join(groups.select("id_cliente", "group_id"), "id_cliente")
+    merged = rows.groupBy(F.col("group_id").alias("master_id")).agg(
+        F.count("*").alias("customers"), *map(known, own), F.max(place).alias("_place"), F.max("updated_at").alias("updated_at")
+    )
+    value = {name: F.col(f"_{name}.{name}") for name in own} | {name: F.col(f"_place.{name}") for name in ("direccion", "ciudad", "pais")}
+    return merged.select("master_id", "customers", *[value[name].alias(name) for name in CUSTOMER_FIELDS], "updated_at")

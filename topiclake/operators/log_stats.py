@@ -152,15 +152,16 @@ def replay_time_range(
     return joined.where(keep).select(*src.columns)
 
 
-def partition_by_key(df: DataFrame, partitions: int = 3) -> DataFrame:
+def partition_by_key(df: DataFrame, partitions: int = 3, keep: list[str] | None = None) -> DataFrame:
     """The partition the clients' default key partitioner picks for each message.
 
-    Null keys have no hash; they are spread by offset.
+    Null keys have no hash; they are spread by offset.  The result has the
+    message's position, or the columns named in ``keep``.
     """
     chosen = F.when(
         F.col("key").isNotNull(), default_partition(F.col("key"), partitions)
     ).otherwise(F.pmod(F.col("offset"), F.lit(partitions)).cast("int"))
-    return df.select(*PART, "offset", chosen.alias("new_partition"))
+    return df.select(*(keep or [*PART, "offset"]), chosen.alias("new_partition"))
 
 
 def running_message_count(

@@ -154,7 +154,7 @@ def valid_sales(df: DataFrame) -> DataFrame:
     """Valid sale messages with their members read by JSON type.
 
     Columns: partition, offset, timestamp, id_transaccion, monto, cantidad,
-    pais, metodo_pago, sucursal, cliente, producto, fecha (text), maquina.
+    pais, metodo_pago, sucursal, cliente, producto, fecha (text), maquina, moneda.
     """
     p = sale_checks(with_payload(filter_topic(df, SALES_TOPIC))).where(F.col("_reason").isNull())
     data = F.col("_data")
@@ -167,7 +167,7 @@ def valid_sales(df: DataFrame) -> DataFrame:
         J.member_double(data, "cantidad").alias("cantidad"),
         *[
             J.member_string(data, name).alias(name)
-            for name in ["pais", "metodo_pago", "sucursal", "cliente", "producto", "fecha", "maquina"]
+            for name in ["pais", "metodo_pago", "sucursal", "cliente", "producto", "fecha", "maquina", "moneda"]
         ],
     )
 

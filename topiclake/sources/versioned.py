@@ -19,13 +19,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topiclake.sources.tables import is_missing
+
 _VERSION = re.compile(r"/v=(\d+)/")
 
 
 def _versions(spark: SparkSession, folder: str) -> set[int]:
     try:
         files = spark.read.parquet(folder).inputFiles()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return set()
     return {int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m}
 

@@ -43,7 +43,7 @@ def from_group_positions(
     except AnalysisException as error:
         if not is_missing(error):
             raise
-        group_start_positions(commits, group, topics).coalesce(1).write.parquet(path)
+        group_start_positions(commits, group, topics).coalesce(1).write.mode("overwrite").parquet(path)
         starts = spark.read.parquet(path)
     src = filter_topics(envelopes, topics)
     joined = src.join(starts, ["topic", "partition"])
