@@ -282,3 +282,31 @@ def test_vector_search_equals_brute_force(spark):
         want = [i for i in np.lexsort((np.arange(400), -scores)) if i != query][:5]
         assert got[query] == [(i, scores[i]) for i in want]
     assert len(got) == 8
+
+
+def test_stages_pass_on_columns_of_any_name(spark):
+    """Names that the operators use themselves; the texts and labels are made up."""
+    names = ["quality", "evidence", "private_data", "_email", "_row", "_text", "row", "cut", "level0", "_mean"]
+    said = [f"word{i} and some more words {i * 7}. Write to someone{i}@mail.example now." for i in range(60)]
+    table = spark.createDataFrame([(i, text, "s", "en", len(text)) for i, text in enumerate(said)], "doc_id int, text string, source string, lang string, n_chars int")
+    table = table.select("*", *[F.col("doc_id").alias(name) for name in names])
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id int, quality int, toxic int")
+    kept = SiteQuality(table, labels).keep_good(table, least=0.0)
+    clean = private_data.redact(kept, private_data.fit_trees(kept))
+    assert clean.columns == table.columns
+    rows = clean.collect()
+    assert len(rows) == 60
+    assert all(row[name] == row["doc_id"] for row in rows for name in names)
+    assert all("[EMAIL]" in row["text"] and "@" not in row["text"] for row in rows)
+
+
+def test_quoting_insults_once_does_not_blind_the_detector():
+    """All texts are made up for the test."""
+    draw = np.random.default_rng(5)
+    plain = lambda: " ".join(f"w{n}" for n in draw.integers(0, 400, 40))
+    rude = lambda: f"{plain()} you {draw.choice(['blockhead', 'nitwit', 'dimwit'])} {plain()}"
+    toxic, ordinary = [rude() for _ in range(80)], [plain() for _ in range(300)]
+    detector = toxicity.fit(toxic, [*ordinary, "They shouted blockhead, nitwit and dimwit at each other."])
+    scores = lambda made: detector.score(detector.count(pa.array(made)))
+    assert (scores([rude() for _ in range(50)]) >= 0.3).mean() > 0.9
+    assert (scores([plain() for _ in range(200)]) >= 0.3).mean() < 0.05

@@ -155,9 +155,9 @@ def find_private_data(documents: DataFrame, trees: Trees, text_column: str = "te
     """The rows with ``private_data``: array<struct<kind, start, end>>, by kind as in KINDS, then start.
 
     A null or empty text has none.  A secret that overlaps another kind's span
-    is left to that kind.
+    is left to that kind.  A column named ``private_data`` is replaced.
     """
-    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    text = F.coalesce(F.col("_text").cast("string"), F.lit(""))
     named = lambda kind, spans: F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     needs = {"email": "@", "phone": "+", "ip": ".", "card": "", "secret": ""}
     none = F.lit(None).cast("array<struct<start:int,end:int,found:string,before:string>>")
@@ -167,7 +167,8 @@ def find_private_data(documents: DataFrame, trees: Trees, text_column: str = "te
         if needs[kind]:
             found = F.when(F.contains(text, F.lit(needs[kind])), found).otherwise(F.coalesce(none, F.array()))
         columns[f"_{kind}"] = found
-    found = documents.withColumns(columns)
+    # The row travels as one column, so that no name of its own can clash.
+    found = documents.select(F.struct("*").alias("_row"), F.col(text_column).alias("_text")).withColumns(columns)
     base = [named(kind, F.filter(f"_{kind}", _validity(kind))) for kind in KINDS[:-1]]
     found = found.withColumn("_base", F.concat(*base))
     features = ", ".join(f"cast({expression} as double)" for expression in FEATURES.values())
@@ -176,7 +177,8 @@ def find_private_data(documents: DataFrame, trees: Trees, text_column: str = "te
         F.expr(f"filter({scored}, t -> {trees.probability} >= {trees.threshold!r}D)"),
         lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
     )
-    return found.withColumn("private_data", F.concat("_base", named("secret", secret))).drop(*columns, "_base")
+    kept = [F.col("_row")[name].alias(name) for name in documents.columns if name != "private_data"]
+    return found.select(*kept, F.concat("_base", named("secret", secret)).alias("private_data"))
 
 
 def redact(documents: DataFrame, trees: Trees, text_column: str = "text") -> DataFrame:
@@ -185,19 +187,19 @@ def redact(documents: DataFrame, trees: Trees, text_column: str = "text") -> Dat
     Overlapping spans are replaced together, by the kind of the first.
     """
     kind = documents.schema[text_column].dataType
-    found = find_private_data(documents, trees, text_column)
+    found = find_private_data(documents.select(F.struct("*").alias("row"), F.col(text_column).cast("string").alias("text")), trees)
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     by_place = F.array_sort(F.transform("private_data", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
     def replace(state: Column, span: Column) -> Column:
-        ordinary = F.substring(F.col(text_column), state["at"] + 1, span["start"] - state["at"])
+        ordinary = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
         mark = F.concat(ordinary, F.lit("["), F.upper(span["kind"]), F.lit("]"))
         return F.struct(
             F.greatest(state["at"], span["end"]).alias("at"),
             F.when(span["start"] >= state["at"], F.array_append(state["parts"], mark)).otherwise(state["parts"]).alias("parts"),
         )
 
-    found = found.withColumn("_cut", F.aggregate(by_place, start, replace))
-    rest = F.substring(F.col(text_column), F.col("_cut.at") + 1, F.length(text_column))
-    clean = F.when(F.size("private_data") > 0, F.concat(F.array_join("_cut.parts", ""), rest)).otherwise(F.col(text_column))
-    return found.withColumn(text_column, clean.cast(kind)).select(*documents.columns)
+    found = found.withColumn("cut", F.aggregate(by_place, start, replace))
+    rest = F.substring(F.col("text"), F.col("cut.at") + 1, F.length("text"))
+    clean = F.when(F.size("private_data") > 0, F.concat(F.array_join("cut.parts", ""), rest)).otherwise(F.col("text")).cast(kind)
+    return found.select([clean.alias(name) if name == text_column else F.col("row")[name].alias(name) for name in documents.columns])

@@ -67,11 +67,10 @@ class SiteQuality:
     def _evidence(self) -> Column:
         total = F.lit(0.0)
         for name in SIGNALS:
-            value, own = F.lit(0.0), F.col(f"_signals.{name}")
-            for (signal, number), odds in sorted(self.odds.items(), key=str):
-                if signal == name and number is not None:
-                    value = F.when(own == number, F.lit(odds)).otherwise(value)
-            total = total + value
+            odds = {number: odds for (signal, number), odds in self.odds.items() if signal == name and number is not None}
+            if odds:
+                table = F.map_from_arrays(F.lit(list(odds)), F.lit(list(odds.values())))
+                total = total + F.coalesce(F.try_element_at(table, F.col(f"_signals.{name}")), F.lit(0.0))
         return total
 
     def _shrink(self, staging: Staging, scored: DataFrame) -> list[DataFrame]:
@@ -102,13 +101,24 @@ class SiteQuality:
         return tables
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """All rows and columns, with ``evidence`` and ``quality``."""
-        sections = self.sites[-1].select(*[F.col(f"level{i}").alias(f"_level{i}") for i in range(len(self.levels))], F.col("mean").alias("_mean"))
-        own = [F.col(name) for name in self.levels]
-        joined = _with_signals(documents, self.text_column).join(sections, _same(own, [F.col(f"_level{i}") for i in range(len(self.levels))]), "left")
+        """All rows and columns, with ``evidence`` and ``quality``; columns of these names are replaced."""
+        scored = self._scored(documents)
+        kept = [F.col("_row")[name].alias(name) for name in documents.columns if name not in ("evidence", "quality")]
+        return scored.select(*kept, F.col("_evidence").alias("evidence"), F.col("_quality").alias("quality"))
+
+    def keep_good(self, documents: DataFrame, least: float) -> DataFrame:
+        """The rows, with all their columns, whose quality is at least ``least``."""
+        return self._scored(documents).where(F.col("_quality") >= least).select([F.col("_row")[name].alias(name) for name in documents.columns])
+
+    def _scored(self, documents: DataFrame) -> DataFrame:
+        names = [f"_level{i}" for i in range(len(self.levels))]
+        sections = self.sites[-1].select(*[F.col(name[1:]).alias(f"_known{name}") for name in names], F.col("mean").alias("_mean"))
+        # The row travels as one column, so that no name of its own can clash.
+        rows = documents.select(F.struct("*").alias("_row"), F.col(self.text_column).alias("_text"), *[F.col(level).alias(name) for level, name in zip(self.levels, names, strict=True)])
+        joined = _with_signals(rows, "_text").join(sections, _same([F.col(name) for name in names], [F.col(f"_known{name}") for name in names]), "left")
         prior = F.coalesce(F.log(F.col("_mean") / (1 - F.col("_mean"))), F.lit(self.base))
-        evidence = self._evidence()
-        return joined.select(*[documents[c] for c in documents.columns], evidence.alias("evidence"), _probability(evidence + prior).alias("quality"))
+        evidence = joined.select("_row", self._evidence().alias("_evidence"), prior.alias("_prior"))
+        return evidence.select("_row", "_evidence", _probability(F.col("_evidence") + F.col("_prior")).alias("_quality"))
 
 
 def _same(left: list[Column], right: list[Column]) -> Column:

@@ -3,17 +3,20 @@ text compresses it much better than one of ordinary text.
 
 A window is one word with its surrounding blanks.  Two zstandard dictionaries
 are made from a bounded sample of labelled documents: one trained on ordinary
-text, one of the words that recur in toxic text and never occur in the
-ordinary sample (a dictionary trained on plain toxic text would mostly hold
-what both kinds share).  A window counts as toxic if the toxic dictionary
-explains it about as well as its own words and the ordinary one does not.
-Both limits, and the probability that goes with each number of toxic windows,
-are calibrated on the sample.
+text, one of the words that toxic documents have much more often than ordinary
+ones (a dictionary trained on plain toxic text would mostly hold what both kinds
+share).  A few ordinary documents that quote such words change nothing, as rates
+are compared.  A window counts as toxic if the toxic dictionary explains it about
+as well as its own words and the ordinary one does not.  Both limits, and the
+probability that goes with each number of toxic windows, are calibrated on the
+sample.  The detector is fitted in one task on the sample, not in the driver.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -33,6 +36,9 @@ MOST_TOXIC, MOST_ORDINARY = 2_000, 6_000
 #: Windows that may be known to one process before it starts anew; saves time only.
 MOST_KNOWN = 1_000_000
 
+#: How much higher a word's share of toxic documents must be than its share of ordinary ones.
+LEAST_RATIO = 10.0
+
 _LEVEL = 9
 _TAIL = bytes(12)  # zstandard looks for no match that starts in a window's last bytes
 _EDGES = " .,;:!?\"'()"
@@ -62,6 +68,10 @@ class Detector:
     def __getstate__(self) -> dict:
         return {**self.__dict__, "_known": {}, "_compressors": None}
 
+    def fields(self) -> dict:
+        """What the detector is made from again."""
+        return {name: getattr(self, name) for name in ("ordinary", "toxic", "most_bytes", "least_gain", "chances")}
+
     def lengths(self, word: str) -> tuple[int, int]:
         """Bytes that the toxic and the ordinary dictionary need for the word."""
         if self._compressors is None:
@@ -100,18 +110,35 @@ def _classes(counts: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(np.maximum(counts, 0.5))).astype(np.int64) + 1
 
 
+def _without_copies(texts: list[str]) -> list[str]:
+    """The texts without later ones that share a passage with an earlier one: what copies repeat is not typical.
+
+    Passages are told by the four smallest hashes of a text's runs of three words.
+    """
+    known: set[int] = set()
+    kept = []
+    for text in texts:
+        words = text.lower().split()
+        marks = sorted({zlib.crc32(" ".join(words[i : i + 3]).encode()) for i in range(max(1, len(words) - 2))})[:4]
+        if known.isdisjoint(marks):
+            kept.append(text)
+        known.update(marks)
+    return kept
+
+
 def fit(toxic: list[str], ordinary: list[str]) -> Detector:
     """A detector from texts of either kind; without toxic ones it finds nothing.
 
     Three of four texts make the dictionaries, the rest the probabilities.
     """
-    toxic, ordinary = list(dict.fromkeys(toxic)), list(dict.fromkeys(ordinary))
+    toxic, ordinary = _without_copies(toxic), _without_copies(ordinary)
     part = lambda texts, rest: [text for i, text in enumerate(texts) if (i % 4 == 3) == rest]
     words = lambda text: {word.strip(_EDGES) for word in text.lower().split()} - {""}
-    usual: set[str] = set().union(*map(words, ordinary))
-    often = Counter(word for text in part(toxic, False) for word in words(text) - usual)
-    least = max(2, len(toxic) // 100)
-    own = sorted((word for word, count in often.items() if count >= least), key=lambda word: (often[word], word))
+    often, usual = (Counter(word for text in texts for word in words(text)) for texts in (part(toxic, False), ordinary))
+    least = max(3, len(toxic) // 50)
+    sizes = len(part(toxic, False)) + 1, len(ordinary) + 1
+    telling = lambda word: (often[word] + 0.5) / sizes[0] >= LEAST_RATIO * (usual[word] + 0.5) / sizes[1]
+    own = sorted((word for word, count in often.items() if count >= least and telling(word)), key=lambda word: (often[word], word))
     if not own or not ordinary:
         return Detector()
     samples = [f"  {'  '.join(text.lower().split())}  ".encode() for text in part(ordinary, False)]
@@ -139,13 +166,19 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, id_column: str = "doc
 
     At most MOST_TOXIC and MOST_ORDINARY of them, drawn by a hash of the id.
     """
-    order = F.xxhash64(F.col(id_column))
-    texts = {}
+    order, drawn = F.xxhash64(F.col(id_column)), None
     for label, most in ((1, MOST_TOXIC), (0, MOST_ORDINARY)):
-        drawn = labels.where(F.col("toxic") == label).select(id_column).orderBy(order, id_column).limit(most)
-        rows = documents.select(id_column, F.col(text_column).cast("string").alias("text")).join(F.broadcast(drawn), id_column, "left_semi")
-        texts[label] = [row["text"] for row in sorted(rows.collect(), key=lambda row: row[0]) if row["text"]]
-    return fit(texts[1], texts[0])
+        own = labels.where(F.col("toxic") == label).select(id_column, F.col("toxic").cast("int").alias("label")).orderBy(order, id_column).limit(most)
+        drawn = own if drawn is None else drawn.union(own)
+    texts = documents.select(id_column, F.col(text_column).cast("string").alias("text")).join(F.broadcast(drawn), id_column)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True)), key=lambda row: row[0])
+        made = fit(*([text for _, text, own in rows if own == label and text] for label in (1, 0)))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(made.fields())], pa.binary())], ["fields"])
+
+    fields = texts.select(id_column, "text", "label").repartition(1).mapInArrow(learn, "fields binary").first()
+    return Detector(**pickle.loads(fields[0])) if fields else Detector()
 
 
 def score_documents(documents: DataFrame, detector: Detector, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
