@@ -26,8 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely good than not."""
-    scored = SiteQuality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).score(docs)
-    return scored.where("quality >= 0.5").select(*docs.columns)
+    return SiteQuality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).keep_good(docs, least=0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
