@@ -43,11 +43,12 @@ def encode_inventory(inventario: DataFrame, topic: str) -> DataFrame:
 def publish_progress(counts: DataFrame, round_size: int = 1000) -> DataFrame:
     """(topic, round, cumulative) from per-topic record counts (topic, n).
 
-    One row per round 1..ceil(n / round_size); the counts table has one row
-    per topic, and the rounds are generated from it.
+    One row per round 1..ceil(n / round_size), made by many tasks; only the
+    counts, one per topic, come to the driver.
     """
-    rounds = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("n") / F.lit(round_size)).cast("long"))
-    expanded = counts.where(F.col("n") > 0).select("topic", "n", F.explode(rounds).alias("round"))
-    return expanded.select(
-        "topic", "round", F.least(F.col("round") * F.lit(round_size), F.col("n")).cast("long").alias("cumulative")
-    )
+    spark, cumulative = counts.sparkSession, F.least((F.col("id") + 1) * round_size, F.col("n")).cast("long")
+    progress = spark.createDataFrame([], "topic string, round long, cumulative long")
+    for topic, n in counts.where("n > 0").select("topic", "n").collect():
+        rounds = spark.range(-(-n // round_size)).select(F.lit(topic).alias("topic"), (F.col("id") + 1).alias("round"), "id", F.lit(n).alias("n"))
+        progress = progress.unionByName(rounds.select("topic", "round", cumulative.alias("cumulative")))
+    return progress

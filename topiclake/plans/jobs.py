@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from topiclake.functions.hashing import default_partition
 from topiclake.operators import encode, payloads, quality
+from topiclake.operators.enlarge import enlarge
+from topiclake.operators.inventory import inventory_line
+from topiclake.operators.publishing import due_messages
 from topiclake.schemas import (
     BUSINESS_TOPICS,
     CUSTOMERS_TOPIC,
@@ -56,6 +59,31 @@ def topic_archiver_job(
     return archiver.read_archive(spark, os.path.join(work, "archive"))
 
 
+def archive_thousand_marks_stream(
+    spark: SparkSession, base_dir: str, group: str = DEFAULT_ARCHIVE_GROUP, work_dir: str | None = None
+) -> DataFrame:
+    """The archiver's progress: the running total and the message reached at every 1,000th one it stored.
+
+    The archiver reports the marks batch by batch; run again with the same
+    ``work_dir``, it goes on counting where it stopped.
+    """
+    work = work_dir or new_work_dir(spark, "archiver")
+    topic_archiver_job(spark, base_dir, group, work)
+    return archiver.read_marks(spark, os.path.join(work, "progress"))
+
+
+def archive_restore_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive the log, then rebuild its messages from the archive alone.
+
+    ``<out>/topics`` holds them per topic, in files of rising partition and offset.
+    """
+    out = out_dir or new_work_dir(spark, "restore")
+    archive_backfill_job(spark, base_dir, os.path.join(out, "archive"))
+    archiver.restore(archiver.read_archive(spark, os.path.join(out, "archive")), os.path.join(out, "topics"))
+    restored = read_output(spark, os.path.join(out, "topics"), archiver.RESTORED)
+    return restored.select("key", "value", "topic", "partition", "offset", "timestamp")
+
+
 def archive_backfill_job(spark: SparkSession, base_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Archive the whole backlog of the business topics; reruns replace per topic."""
     out = archive_dir or os.path.join(new_work_dir(spark, "backfill"), "archive")
@@ -78,6 +106,14 @@ def encoded_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed
 
 
+PUBLISHED = "copy int, key binary, value binary, partition int, topic string"
+
+
+def published_messages(spark: SparkSession, log_dir: str) -> DataFrame:
+    """All messages in a file log."""
+    return read_output(spark, log_dir, PUBLISHED)
+
+
 def publish_to_files(feed: DataFrame, log_dir: str, partitions: int = 3) -> None:
     """Append the feed to a Parquet log, one folder per topic, partitioned by key hash.
 
@@ -93,26 +129,64 @@ def publish_to_kafka(feed: DataFrame, servers: str) -> None:
     feed.write.format("kafka").options(**kafka.sink_options(servers)).save()
 
 
+def publish_due(spark: SparkSession, feed: DataFrame, log_dir: str, servers: str | None = None) -> DataFrame:
+    """Publish the messages of ``feed`` that the topics lack; return all that they hold.
+
+    The topics are the file log at ``log_dir`` or, if ``servers`` names a cluster,
+    those in Kafka; what is sent there is stored in ``<log_dir>_outbox`` first, so
+    that a task that is tried again sends the same keys.
+    """
+    if not servers:
+        publish_to_files(due_messages(feed, published_messages(spark, log_dir)), log_dir)
+        return published_messages(spark, log_dir).select("topic", "copy", "key", "value")
+    in_topics = lambda: kafka.read_batch(spark, kafka.source_options(servers, list(TABLE_TOPICS.values())))
+    outbox = f"{log_dir}_outbox"
+    due_messages(feed, in_topics()).write.mode("overwrite").parquet(outbox)
+    publish_to_kafka(spark.read.parquet(outbox).select("topic", "key", "value"), servers)
+    return in_topics().select("topic", F.lit(None).cast("int").alias("copy"), "key", "value")
+
+
 def feed_publisher_job(
     spark: SparkSession, base_dir: str, log_dir: str | None = None, servers: str | None = None
 ) -> DataFrame:
     """Encode the record tables as keyed JSON messages and publish them.
 
-    Messages go to a file log and, from there, to Kafka if ``servers`` names a
-    cluster (their keys are random, so the stored copy is the one to send).
-    The progress after each round of records is kept in ``<log_dir>_progress``.
-    Returns the published messages.
+    Run again, or after a break, it sends only what the topics lack (see
+    ``publish_due``).  The records sent after each round are kept in
+    ``<log_dir>_progress``, counted from the topics.  Returns the published messages.
     """
     out = log_dir or os.path.join(new_work_dir(spark, "publish"), "log")
-    publish_to_files(encoded_feed(spark, base_dir), out)
-    stored = read_output(spark, out, "key binary, value binary, partition int, topic string")
-    published = stored.select("topic", "key", "value")
-    if servers:
-        publish_to_kafka(published, servers)
-    publish_progress(spark, base_dir).write.mode("overwrite").parquet(f"{out}_progress")
+    published = publish_due(spark, encoded_feed(spark, base_dir), out, servers).select("topic", "key", "value")
+    sent = published.groupBy("topic").agg(F.count("*").alias("n"))
+    encode.publish_progress(sent, 1000).write.mode("overwrite").parquet(f"{out}_progress")
     return published
 
 
+#: Id column of the record tables that have one.
+RECORD_IDS = {"ventas": "id_transaccion", "inventario": "item_id", "clientes": "id_cliente"}
+
+
+def generate_feed(spark: SparkSession, base_dir: str, factor: int = 10, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """The record tables and their feed at ``factor`` times their size, the same for the same seed.
+
+    ``<out>/<table>`` holds the generated records, each with its copy number and
+    message key; the result is the feed made from them.
+    """
+    out, feed = out_dir or new_work_dir(spark, "generated-feed"), None
+    for table, topic in TABLE_TOPICS.items():
+        records = read_table(spark, base_dir, table)
+        made = enlarge(records, table, factor, seed, RECORD_IDS.get(table))
+        path = os.path.join(out, table)
+        made.write.mode("overwrite").parquet(path)
+        stored = spark.read.schema(made.schema).parquet(path)
+        value = F.to_json(F.struct(inventory_line(records).alias("csv"))) if topic == INVENTORY_TOPIC else encode.json_value(records)
+        messages = stored.select(
+            F.lit(topic).alias("topic"), "copy", F.col("message_key").cast("binary").alias("key"), value.cast("binary").alias("value")
+        )
+        feed = messages if feed is None else feed.unionByName(messages)
+    return feed
+
+
 def table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """(topic, n): the row count of each record table, under its topic name."""
     counts = None

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclake.operators import customers, incidents, payloads
+from topiclake.operators.forecast import daily_sales, forecast_sales
 from topiclake.operators.inventory import current_stock
 from topiclake.operators.repartition import new_positions, new_start_positions
 from topiclake.operators.sales import dedup_sales
@@ -64,6 +65,12 @@ def product_stock_cover(spark: SparkSession, base_dir: str) -> DataFrame:
     return stock_cover(current_stock(read_table(spark, base_dir, "inventario")), dedup_sales(read_messages(spark, base_dir)))
 
 
+def sales_forecast(spark: SparkSession, base_dir: str, ahead: int = 7) -> DataFrame:
+    """Expected sales of each branch on the next days, with the method's error on held-out days."""
+    daily = dedup_sales(read_messages(spark, base_dir))
+    return forecast_sales(_stored(daily_sales(daily), os.path.join(new_work_dir(spark, "forecast"), "daily")), ahead)
+
+
 def topic_repartition_job(spark: SparkSession, base_dir: str, partitions: int = 6, out_dir: str | None = None) -> DataFrame:
     """Move every topic to ``partitions`` partitions; return the old and new position of each message.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclake.operators.consumers import group_start_positions
+from topiclake.operators.encode import fresh_key
 from topiclake.operators.log_stats import running_message_count
 from topiclake.schemas import BUSINESS_TOPICS
 from topiclake.sources.tables import is_missing, read_output
@@ -119,3 +120,26 @@ def backfill(messages: DataFrame, topics: list[str], archive_dir: str) -> None:
         .partitionBy("topic")
         .parquet(archive_dir)
     )
+
+
+def read_marks(spark: SparkSession, progress_root: str) -> DataFrame:
+    """(total, topic, partition, offset, timestamp) of every mark reported so far."""
+    schema = "total long, topic string, partition int, offset long, timestamp timestamp, reported_at timestamp"
+    return read_output(spark, f"{progress_root}_marks", schema).drop("reported_at", "batch_id")
+
+
+RESTORED = "key binary, value binary, partition int, offset bigint, timestamp timestamp, topic string"
+
+
+def restore(archive: DataFrame, out_dir: str) -> None:
+    """Turn archived documents back into messages, one folder per topic, under fresh keys.
+
+    Messages are dealt by range of (topic, partition, offset), so a large
+    partition is written by many tasks and each file follows on the one before.
+    """
+    value = F.when(F.col("data").isNotNull(), F.to_json("data")).otherwise(F.col("raw")).cast("binary")
+    rows = archive.select(value.alias("value"), "topic", "partition", "offset", "timestamp")
+    order = ["topic", "partition", "offset"]
+    slices = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.repartitionByRange(slices, *order).sortWithinPartitions(*order).withColumn("key", fresh_key())
+    dealt.write.mode("overwrite").partitionBy("topic").parquet(out_dir)
