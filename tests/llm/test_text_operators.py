@@ -5,6 +5,7 @@ All texts, numbers and labels are made up for the tests.
 
 import hashlib
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -310,3 +311,29 @@ def test_quoting_insults_once_does_not_blind_the_detector():
     scores = lambda made: detector.score(detector.count(pa.array(made)))
     assert (scores([rude() for _ in range(50)]) >= 0.3).mean() > 0.9
     assert (scores([plain() for _ in range(200)]) >= 0.3).mean() < 0.05
+
+
+def test_short_secrets_and_local_numbers_are_redacted(spark):
+    """All of this data is made up."""
+    said = {
+        "password: hunter2 works": "password: [SECRET] works",
+        "call (988) 555-2485 now": "call [LOCAL_PHONE] now",
+        "SSN 078-05-1120.": "SSN [IDENTITY].",
+        "my api key is sk-abc123": "my api key is [SECRET]",
+        "key abcdEFgh4111111111111111XyZq99 end": "key [SECRET] end",
+        "or +1 212 555 0147 instead": "or [PHONE] instead",
+        "a password reset, the secret garden and a token economy": None,
+        "from 2026-11-03 to 2026-12-05, 1,000 of 20,000": None,
+    }
+    table = spark.createDataFrame([(i, text) for i, text in enumerate(said)], "doc_id int, text string")
+    got = [row["text"] for row in private_data.redact(table, private_data.fit_trees(table)).orderBy("doc_id").collect()]
+    assert got == [clean or text for text, clean in said.items()]
+
+
+def test_long_texts_of_control_strings_are_escaped_in_linear_time(spark):
+    said = "### " * 40_000 + "<\\/turn></turn>"
+    turns = spark.createDataFrame([(1, 0, "assistant", said), (1, 1, "user", "ok")], "conv_id int, turn int, role string, text string")
+    started = time.monotonic()
+    row = chat.summarize(chat.format_conversations(turns)).first()
+    assert time.monotonic() - started < 10
+    assert row["loss_sha256"] == hashlib.sha256(said.encode()).hexdigest() and row["first_error"] == 1

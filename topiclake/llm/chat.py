@@ -34,12 +34,12 @@ END = "</turn>\n"
 # reading takes one away.  So no text holds a control string, and every text comes back as it was.
 def escape(text: Column) -> Column:
     text = F.regexp_replace(text, r"(?i)<(\\*)(/turn>)", r"<\\$1$2")
-    return F.regexp_replace(text, r"#(\\*)(## [^\n:]*:)", r"#\\$1$2")
+    return F.regexp_replace(text, r"#(\\*)(## )", r"#\\$1$2")
 
 
 def unescape(text: Column) -> Column:
     text = F.regexp_replace(text, r"(?i)<\\(\\*)(/turn>)", r"<$1$2")
-    return F.regexp_replace(text, r"#\\(\\*)(## [^\n:]*:)", r"#$1$2")
+    return F.regexp_replace(text, r"#\\(\\*)(## )", r"#$1$2")
 
 
 def _segment(text: Column, loss: Column) -> Column:
@@ -117,11 +117,11 @@ def summarize(formatted: DataFrame, id_column: str = "conv_id") -> DataFrame:
     """Read the segments back: turns, trained text and size of each conversation, as digests.
 
     ``turns_sha256`` covers role, line feed, text, line feed of every turn;
-    ``loss_sha256`` all text under the loss flag.
+    ``loss_sha256`` all text under the loss flag.  ``first_error`` is passed on.
     """
     trained = F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"])), "")
     whole = F.array_join(F.transform("segments", lambda s: s["text"]), "")
-    table = formatted.select(id_column, whole.alias("whole"), trained.alias("trained")).withColumn("turns", read_turns(F.col("whole")))
+    table = formatted.select(id_column, "first_error", whole.alias("whole"), trained.alias("trained")).withColumn("turns", read_turns(F.col("whole")))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return table.select(
         id_column,
@@ -130,4 +130,5 @@ def summarize(formatted: DataFrame, id_column: str = "conv_id") -> DataFrame:
         F.length("trained").cast("bigint").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
         F.length("whole").cast("bigint").alias("formatted_chars"),
+        "first_error",
     )

@@ -1,13 +1,15 @@
 """Personal data and secrets in texts, with DataFrame functions only.
 
 Fixed patterns with checks (Luhn, number ranges, digit counts) find e-mail and
-IP addresses, card and phone numbers.  Beyond those, a high-recall pattern
-proposes long tokens, and gradient-boosted trees decide from the token's
-format and context which are secrets (keys, passwords).  The trees are fitted
-on a bounded sample of the texts themselves: tokens that follow a word such as
-"password" are secrets, tokens of letters only are not, all others are left
-out of the sample and decided by the trees.  Fitted trees become one SQL
-expression, so scoring stays inside the query.
+IP addresses, card and phone numbers.  Beyond those, high-recall generators
+propose spans that may overlap: long tokens, values after a word such as
+"password", phone numbers without a country code, and identity numbers.
+Gradient-boosted trees decide from a candidate's format and context which of
+them are private.  The trees are fitted on a few made-up examples of every
+generator and on a bounded sample of the texts' own tokens: those that follow a
+word such as "password" are secrets, those of letters only are not, all others
+are left out of the sample and decided by the trees.  Fitted trees become one
+SQL expression, so scoring stays inside the query.
 """
 
 from __future__ import annotations
@@ -21,7 +23,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone", "secret")
+#: Kinds found by pattern and check, then those that the trees decide on.
+BASE_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*BASE_KINDS, "secret", "local_phone", "identity")
 
 # Possessive quantifiers, and starts only at the edge of a run or where the last match ended, find the
 # same leftmost matches as the plain patterns do, in time linear in the text.
@@ -30,27 +34,46 @@ PATTERNS = {
     "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+",
+    "token": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+",
+    "cued": r"(?i)(?:password|passwd|pwd|secret|token|api.?key)(?: is)?[\s:=\"']{1,4}([^\s\"',;]{4,64})",
+    "local_phone": r"(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    "identity": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
 
+#: Generators of candidates, in the order of their number, and the kind of span each proposes.
+GENERATORS = {"token": "secret", "cued": "secret", "local_phone": "local_phone", "identity": "identity"}
+
+#: Made-up examples for the trees: generator, text before, candidate, whether it is private.
+EXAMPLES = [
+    ("token", "use ", "9f86d081884c7d659a2f", 1), ("token", "id ", "XKQZ7RWT2PLM9VNB4CDE", 1), ("token", "see ", "internationalization", 0), ("token", "", "well-known-phrases-here", 0),
+    ("cued", "password: ", "hunter2", 1), ("cued", "api key is ", "sk-abc123", 1), ("cued", "pwd=", "Tr0ub4dor", 1), ("cued", "secret = \"", "x7!kQ2", 1),
+    ("cued", "password: ", "swordfish", 1), ("cued", "password ", "reset", 0), ("cued", "token ", "economy", 0), ("cued", "secret ", "garden", 0), ("cued", "password is ", "wrong", 0),
+    ("cued", "token ", "rings.", 0), ("local_phone", "call ", "(212) 555-0147", 1), ("local_phone", "", "415-555-0199", 1), ("local_phone", "at ", "303.555.0123", 1),
+    ("local_phone", "sum ", "100 200 3000", 0), ("local_phone", "", "250 500 1000", 0), ("identity", "SSN ", "078-05-1120", 1), ("identity", "", "219-09-9999", 1), ("identity", "no. ", "457-55-5462", 1),
+]
+#: How many of the texts' own tokens each made-up example weighs.
+EXAMPLE_WEIGHT = 200.0
+
 #: Most documents searched for, and most tokens used in, fitting the trees.
 MOST_SAMPLE_DOCUMENTS, MOST_SAMPLE_TOKENS = 20_000, 20_000
 CONTEXT = 16
 CUE = r"(?i)(?:password|passwd|pwd|secret|token|api.?key)[^A-Za-z0-9]*$"
 
 FEATURES = {
+    "generator": "t.generator",
     "length": "length(t.found)",
     "digits": "length(regexp_replace(t.found, '[^0-9]', ''))",
     "capitals": "length(regexp_replace(t.found, '[^A-Z]', ''))",
     "switches": "length(regexp_replace(regexp_replace(t.found, '[0-9]+', '0'), '[^0-9]+', 'a'))",
     "different": "size(array_distinct(split(t.found, '')))",
+    "spaces": "length(t.found) - length(replace(t.found, ' ', ''))",
     "assigned": "cast(t.before rlike '[=:\"]\\\\s*\"?$' as int)",
 }
 
 
 @dataclass(frozen=True)
 class Trees:
-    """A fitted model as SQL over the struct ``t`` (found, before), and its threshold."""
+    """A fitted model as SQL over ``t.features``, and its threshold."""
 
     probability: str = "0.0D"
     threshold: float = 1.0
@@ -76,6 +99,21 @@ def _matches(text: Column, kind: str) -> Column:
     return F.when(F.size(found) > 0, F.aggregate(steps, start, add)["spans"]).otherwise(F.coalesce(nothing, F.array()))
 
 
+def _candidates(text: Column, generator: str) -> Column:
+    """array<struct<generator, start, end, found, before>> of one generator."""
+    number = list(GENERATORS).index(generator)
+
+    def propose(span: Column) -> Column:
+        value = F.regexp_extract(span["found"], PATTERNS["cued"], 1) if generator == "cued" else span["found"]
+        lead = F.substring(span["found"], F.lit(1), F.length(span["found"]) - F.length(value))
+        before = F.concat(span["before"], lead) if generator == "cued" else span["before"]
+        return F.struct(
+            F.lit(number).alias("generator"), (span["end"] - F.length(value)).alias("start"), span["end"].alias("end"), value.alias("found"), F.substring(before, -CONTEXT, CONTEXT).alias("before")
+        )
+
+    return F.transform(_matches(text, generator), propose)
+
+
 def _luhn(digits: Column) -> Column:
     def add(total: Column, place: Column) -> Column:
         digit = F.substring(digits, -place, F.lit(1)).cast("int")
@@ -116,29 +154,27 @@ def _as_sql(tree: str) -> str:
 
 
 def fit_trees(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_precision: float = 0.95) -> Trees:
-    """Fit on a bounded sample; without examples of both kinds, no token is a secret.
+    """Fit on the made-up examples and a bounded sample of tokens.
 
     The threshold is the lowest at which, on a quarter of the tokens held out,
     at least ``least_precision`` of the tokens found are secrets.
     """
     share = max(1, documents.count() // MOST_SAMPLE_DOCUMENTS)
     drawn = documents.where(F.pmod(F.xxhash64(id_column), F.lit(share)) == 0)
-    tokens = drawn.select(F.explode(_matches(F.col(text_column).cast("string"), "secret")).alias("t"))
+    tokens = drawn.select(F.explode(_candidates(F.col(text_column).cast("string"), "token")).alias("t"))
     cued = F.col("t.before").rlike(CUE)
     label = F.when(cued & F.col("t.found").rlike("[0-9]"), 1.0).when(~F.col("t.found").rlike("[0-9]") & ~cued, 0.0)
-    rows = tokens.select("t.found", "t.before", label.alias("label")).where("label is not null").distinct()
+    rows = tokens.select("t.generator", "t.found", "t.before", label.alias("label"), F.lit(1.0).alias("weight")).where("label is not null").distinct()
     # Secrets are rare: they come first, and fill at most half of the sample.
     ranked = rows.orderBy(F.xxhash64("found"), "found", "before")
     half = MOST_SAMPLE_TOKENS // 2
     sample = ranked.where("label = 1").limit(half).union(ranked.where("label = 0").limit(half))
-    kept = documents.sparkSession.createDataFrame(sample.collect(), rows.schema).withColumn("t", F.struct("found", "before"))
-    table = kept.select("label", F.xxhash64("found").alias("h"), *[F.expr(e).cast("double").alias(n) for n, e in FEATURES.items()])
+    examples = [(list(GENERATORS).index(generator), found, before, float(private), EXAMPLE_WEIGHT) for generator, before, found, private in EXAMPLES]
+    kept = documents.sparkSession.createDataFrame([*map(tuple, sample.collect()), *examples], rows.schema).withColumn("t", F.struct("generator", "found", "before"))
+    table = kept.select("label", "weight", F.xxhash64("found").alias("h"), *[F.expr(e).cast("double").alias(n) for n, e in FEATURES.items()])
     table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(table.coalesce(1)).cache()
-    held_out = F.pmod("h", F.lit(4)) == 3
-    if table.where(~held_out).select("label").distinct().count() < 2:
-        table.unpersist()
-        return Trees()
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1, maxMemoryInMB=64).fit(table.where(~held_out))
+    held_out = (F.pmod("h", F.lit(4)) == 3) & (F.col("weight") == 1)
+    model = GBTClassifier(maxIter=15, maxDepth=4, seed=1, maxMemoryInMB=64, weightCol="weight").fit(table.where(~held_out))
     margin = " + ".join(f"{weight!r}D * ({_as_sql(tree.toDebugString)})" for tree, weight in zip(model.trees, model.treeWeights, strict=True))
     scored = model.transform(table.where(held_out))
     results = sorted(((row["probability"][1], row["label"]) for row in scored.select("probability", "label").collect()), reverse=True)
@@ -154,31 +190,29 @@ def fit_trees(documents: DataFrame, id_column: str = "doc_id", text_column: str
 def find_private_data(documents: DataFrame, trees: Trees, text_column: str = "text") -> DataFrame:
     """The rows with ``private_data``: array<struct<kind, start, end>>, by kind as in KINDS, then start.
 
-    A null or empty text has none.  A secret that overlaps another kind's span
-    is left to that kind.  A column named ``private_data`` is replaced.
+    A null or empty text has none.  Spans may overlap, but a candidate inside a
+    span found by pattern adds nothing and is left out, as is a repeated one.  A column named ``private_data`` is replaced.
     """
     text = F.coalesce(F.col("_text").cast("string"), F.lit(""))
     named = lambda kind, spans: F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    needs = {"email": "@", "phone": "+", "ip": ".", "card": "", "secret": ""}
-    none = F.lit(None).cast("array<struct<start:int,end:int,found:string,before:string>>")
-    columns = {}
-    for kind in KINDS:
-        found = _matches(text, kind)
-        if needs[kind]:
-            found = F.when(F.contains(text, F.lit(needs[kind])), found).otherwise(F.coalesce(none, F.array()))
-        columns[f"_{kind}"] = found
+    needs = {"email": "@", "phone": "+", "ip": ".", "card": ""}
+    none = F.array().cast("array<struct<start:int,end:int,found:string,before:string>>")
+    found_by = {f"_{kind}": F.when(F.contains(text, F.lit(needs[kind])), _matches(text, kind)).otherwise(none) if needs[kind] else _matches(text, kind) for kind in BASE_KINDS}
     # The row travels as one column, so that no name of its own can clash.
-    found = documents.select(F.struct("*").alias("_row"), F.col(text_column).alias("_text")).withColumns(columns)
-    base = [named(kind, F.filter(f"_{kind}", _validity(kind))) for kind in KINDS[:-1]]
-    found = found.withColumn("_base", F.concat(*base))
+    found = documents.select(F.struct("*").alias("_row"), F.col(text_column).alias("_text"))
+    found = found.withColumns(found_by | {"_proposed": F.concat(*[_candidates(text, generator) for generator in GENERATORS])})
+    found = found.withColumn("_base", F.concat(*[named(kind, F.filter(f"_{kind}", _validity(kind))) for kind in BASE_KINDS]))
     features = ", ".join(f"cast({expression} as double)" for expression in FEATURES.values())
-    scored = f"transform(_secret, t -> struct(t.start as start, t.end as end, array({features}) as features))"
-    secret = F.filter(
+    scored = f"transform(_proposed, t -> struct(t.generator as generator, t.start as start, t.end as end, array({features}) as features))"
+    private = F.filter(
         F.expr(f"filter({scored}, t -> {trees.probability} >= {trees.threshold!r}D)"),
-        lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
+        lambda s: ~F.exists("_base", lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"])),
     )
+    found = found.withColumn("_private", private)
+    of_kind = lambda kind: F.filter("_private", lambda s: s["generator"].isin(*[i for i, own in enumerate(GENERATORS.values()) if own == kind]))
+    added = [F.array_sort(F.array_distinct(named(kind, of_kind(kind)))) for kind in KINDS[len(BASE_KINDS) :]]
     kept = [F.col("_row")[name].alias(name) for name in documents.columns if name != "private_data"]
-    return found.select(*kept, F.concat("_base", named("secret", secret)).alias("private_data"))
+    return found.select(*kept, F.concat("_base", *added).alias("private_data"))
 
 
 def redact(documents: DataFrame, trees: Trees, text_column: str = "text") -> DataFrame:

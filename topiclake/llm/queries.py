@@ -42,7 +42,7 @@ def private_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     documents = _table(spark, base_dir, "documents")
     found = private_data.find_private_data(documents.select("doc_id", "text"), private_data.fit_trees(documents))
-    base = F.filter("private_data", lambda s: s["kind"] != "secret")
+    base = F.filter("private_data", lambda s: s["kind"].isin(*private_data.BASE_KINDS))
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("private_data", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select(
