@@ -46,6 +46,7 @@ GENERATORS = {"token": "secret", "cued": "secret", "local_phone": "local_phone",
 #: Made-up examples for the trees: generator, text before, candidate, whether it is private.
 EXAMPLES = [
     ("token", "use ", "9f86d081884c7d659a2f", 1), ("token", "id ", "XKQZ7RWT2PLM9VNB4CDE", 1), ("token", "see ", "internationalization", 0), ("token", "", "well-known-phrases-here", 0),
+    ("token", "order ", "1234567890123456", 0), ("token", "", "8800220044006601", 0), ("token", "no. ", "20261103000000417", 0),
     ("cued", "password: ", "hunter2", 1), ("cued", "api key is ", "sk-abc123", 1), ("cued", "pwd=", "Tr0ub4dor", 1), ("cued", "secret = \"", "x7!kQ2", 1),
     ("cued", "password: ", "swordfish", 1), ("cued", "password ", "reset", 0), ("cued", "token ", "economy", 0), ("cued", "secret ", "garden", 0), ("cued", "password is ", "wrong", 0),
     ("cued", "token ", "rings.", 0), ("local_phone", "call ", "(212) 555-0147", 1), ("local_phone", "", "415-555-0199", 1), ("local_phone", "at ", "303.555.0123", 1),
