@@ -15,16 +15,11 @@ from topiclake.operators.sales import dedup_sales
 from topiclake.operators.stock import stock_cover
 from topiclake.operators.warehouse import SalesWarehouse
 from topiclake.session import new_work_dir
-from topiclake.sources.tables import read_messages, read_table, stream_messages
+from topiclake.sources.tables import read_messages, read_table, stored, stream_messages
 from topiclake.streaming.aggregations import error_rate_updates
 from topiclake.streaming.upserts import run_customer_upserts
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def customer_upsert_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """The current customer table, merged from the customers topic batch by batch.
 
@@ -39,11 +34,11 @@ def customer_master_job(spark: SparkSession, base_dir: str, out_dir: str | None
     ``<out>/masters`` holds the records, ``<out>/members`` maps every id_cliente to its master_id.
     """
     out = out_dir or new_work_dir(spark, "customer-masters")
-    current = _stored(customers.customer_current(payloads.extract_customers(read_messages(spark, base_dir))), os.path.join(out, "current"))
+    current = stored(customers.customer_current(payloads.extract_customers(read_messages(spark, base_dir))), os.path.join(out, "current"))
     groups = customers.customer_identity_groups(current)
-    members = _stored(groups.select("id_cliente", F.col("group_id").alias("master_id")), os.path.join(out, "members"))
+    members = stored(groups.select("id_cliente", F.col("group_id").alias("master_id")), os.path.join(out, "members"))
     masters = customers.master_records(current, members.withColumnRenamed("master_id", "group_id"))
-    return _stored(masters, os.path.join(out, "masters"))
+    return stored(masters, os.path.join(out, "masters"))
 
 
 def sales_warehouse_job(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None, load: str = "log") -> DataFrame:
@@ -68,7 +63,7 @@ def product_stock_cover(spark: SparkSession, base_dir: str) -> DataFrame:
 def sales_forecast(spark: SparkSession, base_dir: str, ahead: int = 7) -> DataFrame:
     """Expected sales of each branch on the next days, with the method's error on held-out days."""
     daily = dedup_sales(read_messages(spark, base_dir))
-    return forecast_sales(_stored(daily_sales(daily), os.path.join(new_work_dir(spark, "forecast"), "daily")), ahead)
+    return forecast_sales(stored(daily_sales(daily), os.path.join(new_work_dir(spark, "forecast"), "daily")), ahead)
 
 
 def topic_repartition_job(spark: SparkSession, base_dir: str, partitions: int = 6, out_dir: str | None = None) -> DataFrame:
@@ -83,7 +78,7 @@ def topic_repartition_job(spark: SparkSession, base_dir: str, partitions: int =
         "topic", F.col("new_partition").alias("partition"), F.col("new_offset").alias("offset"), "key", "value", "timestamp", "timestampType",
         F.col("partition").alias("old_partition"), F.col("offset").alias("old_offset"),
     )
-    stored = _stored(log, os.path.join(out, "log"))
+    stored = stored(log, os.path.join(out, "log"))
     moved = stored.select(
         "topic", F.col("old_partition").alias("partition"), F.col("old_offset").alias("offset"),
         F.col("partition").alias("new_partition"), F.col("offset").alias("new_offset"),

@@ -68,3 +68,9 @@ def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
         if not is_missing(error):
             raise
         return spark.createDataFrame([], schema)
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to ``path`` and read them back, so that they are computed once."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
