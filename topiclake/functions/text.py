@@ -42,8 +42,8 @@ def bad_utf8_sequences(value: Column) -> Column:
 
 
 def strip_ws(text: Column) -> Column:
-    """Remove surrounding white space (space, tab, line breaks, form feed)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Remove surrounding Unicode white space, no-break spaces included."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def trim_upper(text: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topiclake.sources.tables import measured
+
 GROUP_PART = ["group_id", "topic", "partition"]
 
 
@@ -72,9 +74,10 @@ def tail_from_committed(messages: DataFrame, commits: DataFrame, group: str, top
     """Messages at or after the group's last committed position, per partition.
 
     Partitions the group never committed give nothing (a new group starts at
-    the end).  The position table has one row per partition.
+    the end).  The position table has one row per partition; messages are not
+    shuffled to join it.
     """
-    starts = group_start_positions(commits, group, topics)
+    starts = measured(group_start_positions(commits, group, topics))
     src = messages.where(F.col("topic").isin(list(topics)))
     joined = src.join(starts, ["topic", "partition"])
     return joined.where(F.col("offset") >= F.col("_start")).select(*messages.columns)

@@ -13,6 +13,7 @@ from topiclake.functions.timefmt import seconds_between
 from topiclake.operators.ordered import max_before, offset_block, previous_value
 from topiclake.operators.ranking import top_k_per_group
 from topiclake.session import checkpoint_root
+from topiclake.sources.tables import measured
 
 PART = ["topic", "partition"]
 
@@ -138,7 +139,7 @@ def replay_time_range(
     """Per partition, messages from the first offset timed at/after t0 to the first at/after t1.
 
     Positions come from a per-partition aggregate (one row per partition),
-    joined back to the log; the join becomes a broadcast when it is small.
+    joined back to the log without a shuffle of its messages.
     """
     src = df if topics is None else df.where(F.col("topic").isin(list(topics)))
     start = F.lit(t0).cast("timestamp")
@@ -147,7 +148,7 @@ def replay_time_range(
         F.min(F.when(F.col("timestamp") >= start, F.col("offset"))).alias("_s"),
         F.min(F.when(F.col("timestamp") >= end, F.col("offset"))).alias("_e"),
     ).where(F.col("_s").isNotNull())
-    joined = src.join(bounds, PART)
+    joined = src.join(measured(bounds), PART)
     keep = (F.col("offset") >= F.col("_s")) & (F.col("_e").isNull() | (F.col("offset") < F.col("_e")))
     return joined.where(keep).select(*src.columns)
 
@@ -234,7 +235,7 @@ def partition_key_mismatch(df: DataFrame) -> DataFrame:
     partitioner (or the topic was resized), which breaks per-key ordering.
     """
     keyed = df.where(F.col("key").isNotNull()).select("topic", "partition", "key")
-    counts = df.groupBy("topic").agg((F.max("partition") + 1).alias("partitions"))
+    counts = measured(df.groupBy("topic").agg((F.max("partition") + 1).alias("partitions")))
     joined = keyed.join(counts, "topic")
     chosen = F.pmod(murmur2(F.col("key")).bitwiseAND(F.lit(0x7FFFFFFF)), F.col("partitions")).cast("int")
     agg = joined.groupBy("topic", "partitions").agg(

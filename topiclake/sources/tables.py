@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from topiclake.schemas import ENVELOPE
-from topiclake.session import configure
+from topiclake.session import configure, new_work_dir
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -74,3 +74,13 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to ``path`` and read them back, so that they are computed once."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` and read them back, so that a join knows their real size.
+
+    The estimate for an aggregate of a large table is large, however few rows
+    it has: a join would then shuffle the other, large side.  Stored, the rows
+    are sent to every task if they are within the session's broadcast limit.
+    """
+    return stored(rows, new_work_dir(rows.sparkSession, "measured"))
