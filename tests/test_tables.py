@@ -190,6 +190,18 @@ def test_moved_topics_keep_order_and_readers_miss_nothing(spark, base, work_dir,
         assert start == min(unread, default=len(placed[topic, partition]))
 
 
+def test_moved_topic_without_keys_or_commits_in_some_partitions(spark, work_dir):
+    rows = [(b"a", b"1", "t", 0, 5), (b"a", None, "t", 0, 9), (None, b"2", "t", 1, 0), (b"a", b"3", "t", 1, 2)]
+    messages = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint")
+    messages = messages.withColumn("timestamp", F.timestamp_seconds("offset")).withColumn("timestampType", F.lit(0))
+    messages.write.parquet(f"{work_dir}/messages.parquet")
+    commits = spark.createDataFrame([(1, "g", "t", 0, 9)], "commit_id bigint, group_id string, topic string, partition int, committed_offset bigint")
+    commits.withColumn("commit_time", F.timestamp_seconds("commit_id")).withColumn("metadata", F.lit("")).write.parquet(f"{work_dir}/group_commits.parquet")
+    moved = tables.topic_repartition_job(spark, work_dir, 1, f"{work_dir}/moved")
+    assert_df(moved, [("t", 0, 5, 0, 0), ("t", 0, 9, 0, 1), ("t", 1, 0, 0, 2), ("t", 1, 2, 0, 3)])
+    assert_df(spark.read.parquet(f"{work_dir}/moved/start_positions"), [("g", "t", 0, 1)])
+
+
 def test_stock_cover(spark, base):
     held, sold, days = defaultdict(int), defaultdict(int), set()
     for row in record_reports.inventory_current_stock(spark, base).collect():

@@ -78,8 +78,8 @@ def topic_repartition_job(spark: SparkSession, base_dir: str, partitions: int =
         "topic", F.col("new_partition").alias("partition"), F.col("new_offset").alias("offset"), "key", "value", "timestamp", "timestampType",
         F.col("partition").alias("old_partition"), F.col("offset").alias("old_offset"),
     )
-    stored = stored(log, os.path.join(out, "log"))
-    moved = stored.select(
+    placed_log = stored(log, os.path.join(out, "log"))
+    moved = placed_log.select(
         "topic", F.col("old_partition").alias("partition"), F.col("old_offset").alias("offset"),
         F.col("partition").alias("new_partition"), F.col("offset").alias("new_offset"),
     )
