@@ -83,3 +83,9 @@ def assert_same(df, con, sql: str) -> None:
 
 def assert_df(df, want) -> None:
     assert_rows([tuple(r) for r in df.collect()], list(want))
+
+
+def run_plan(df) -> str:
+    """The physical plan that ran, after adaptive changes."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()

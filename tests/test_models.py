@@ -8,6 +8,8 @@ import pytest
 import regex
 
 from tests import brute
+from tests.compare import run_plan
+from topiclake.operators.similarity import near_duplicate_log_messages
 from topiclake.plans import record_reports as R
 
 DATASETS = ["sf001", "odd"]
@@ -137,6 +139,16 @@ def test_near_duplicate_log_messages(spark, base):
         assert found / len(near) >= 0.9
 
 
+def test_near_copies_keep_texts_off_the_driver(spark):
+    # Made-up log messages.
+    one, three, two = (f"disk full on host alpha while writing block number {n}" for n in ("one", "three", "two"))
+    logs = spark.createDataFrame([(" error", text) for text in (one, two, three, one, "connection refused")], "nivel string, mensaje string")
+    found = near_duplicate_log_messages(logs)
+    assert "Broadcast" not in run_plan(found)
+    rows = {tuple(row) for row in found.collect()}
+    assert {(two, one, 0.8, 1, 2), (three, one, 0.8, 1, 2)} <= rows <= {(two, one, 0.8, 1, 2), (three, one, 0.8, 1, 2), (two, three, 0.8, 1, 1)}
+
+
 def test_learned_views_on_tiny_inputs(spark):
     import datetime as dt
 

@@ -20,6 +20,7 @@ from pyspark.sql.functions import pandas_udf
 
 from topiclake.functions.text import trim_upper
 from topiclake.operators.payloads import computed_once
+from topiclake.sources.tables import measured
 
 # Large prime for the universal hash family h(x) = (a*x + b) mod P.
 _PRIME = 2_147_483_647
@@ -93,10 +94,12 @@ def near_duplicate_log_messages(
     errors = logs.where((trim_upper(F.col("nivel")) == "ERROR") & F.col("mensaje").isNotNull())
     distinct = errors.groupBy("mensaje").agg(F.count(F.lit(1)).alias("records"))
     tokens = computed_once(distinct, "_w", words(F.col("mensaje")))
-    with_sig = tokens.withColumn("_sh", word_pairs(F.col("_w"))).drop("_w").where(F.size("_sh") > 0)
-    with_sig = with_sig.withColumn("_sig", minhash_signature(F.col("_sh"), bands * rows_per_band, seed))
-    with_sig = with_sig.where(F.col("_sig").isNotNull())
-    banded = with_sig.select(
+    sets = tokens.withColumn("_sh", word_pairs(F.col("_w"))).drop("_w").where(F.size("_sh") > 0)
+    sets = sets.withColumn("_sig", minhash_signature(F.col("_sh"), bands * rows_per_band, seed))
+    # Within the bands a message goes by a 128-bit digest, a small part of its length.
+    sets = measured(sets.where(F.col("_sig").isNotNull()).withColumn("_id", F.unhex(F.md5(F.col("mensaje").cast("binary")))))
+    banded = sets.select(
+        "_id",
         "mensaje",
         F.posexplode(
             F.transform(
@@ -105,23 +108,24 @@ def near_duplicate_log_messages(
             )
         ).alias("_band", "_bucket"),
     )
-    reps = banded.groupBy("_band", "_bucket").agg(F.min("mensaje").alias("_rep"))
+    reps = banded.groupBy("_band", "_bucket").agg(F.min_by("_id", "mensaje").alias("_rep"))
     links = (
-        banded.join(reps, ["_band", "_bucket"])
-        .where(F.col("mensaje") != F.col("_rep"))
-        .select("mensaje", "_rep")
+        banded.drop("mensaje")
+        .join(reps.hint("merge"), ["_band", "_bucket"])
+        .where(F.col("_id") != F.col("_rep"))
+        .select("_id", "_rep")
         .distinct()
     )
-    sets = with_sig.select("mensaje", "_sh", "records")
-    a = sets.select(F.col("mensaje"), F.col("_sh").alias("_sa"), F.col("records").alias("records_a"))
-    b = sets.select(F.col("mensaje").alias("_rep"), F.col("_sh").alias("_sb"), F.col("records").alias("records_b"))
-    pairs = links.join(a, "mensaje").join(b, "_rep")
+    # Texts and sets compress so well that Spark takes them for small; merge joins keep them off the driver.
+    a = sets.select("_id", "mensaje", F.col("_sh").alias("_sa"), F.col("records").alias("records_a"))
+    b = sets.select(F.col("_id").alias("_rep"), F.col("mensaje").alias("representative"), F.col("_sh").alias("_sb"), F.col("records").alias("records_b"))
+    pairs = links.join(a.hint("merge"), "_id").join(b.hint("merge"), "_rep")
     inter = F.size(F.array_intersect("_sa", "_sb"))
     union = F.size(F.array_union("_sa", "_sb"))
     jaccard = inter / union
     return pairs.where(jaccard >= threshold).select(
         F.col("mensaje").alias("message"),
-        F.col("_rep").alias("representative"),
+        "representative",
         jaccard.alias("similarity"),
         "records_a",
         "records_b",
