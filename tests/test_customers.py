@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute
-from tests.compare import assert_df, assert_rows
+from tests.compare import assert_df, assert_rows, run_plan
+from topiclake.operators.customers import customer_identity_groups, master_records
 from topiclake.plans import record_reports as R
 
 DATASETS = ["sf001", "odd"]
@@ -165,3 +167,17 @@ def test_history_merge_matches_full_rebuild(spark, base, work_dir):
     final = upsert_history(table, rows)
     want = customer_history(rows)
     assert_rows([tuple(r) for r in final.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_customers_are_grouped_and_merged_off_the_driver(spark):
+    # Made-up customers: a chain through a shared email and a shared phone, and one alone.
+    rows = [("d", "x@example.org", None), ("c", "X@example.org ", "555 12 34"), ("b", None, "5551234"), ("a", None, None)]
+    fields = {name: F.lit(None).cast("string") for name in FIELDS if name not in ("correo", "telefono")}
+    customers = spark.createDataFrame(rows, "id_cliente string, correo string, telefono string").withColumns(fields)
+    customers = customers.withColumn("updated_at", F.timestamp_seconds(F.ascii("id_cliente")))
+    groups = customer_identity_groups(customers)
+    assert "Broadcast" not in run_plan(groups)
+    assert_df(groups, [("a", "a", 1), ("b", "b", 3), ("c", "b", 3), ("d", "b", 3)])
+    masters = master_records(customers, groups)
+    assert "Broadcast" not in run_plan(masters)
+    assert_df(masters.select("master_id", "customers", "correo", "telefono"), [("a", 1, None, None), ("b", 3, "x@example.org", "555 12 34")])

@@ -195,6 +195,8 @@ def customer_identity_groups(clientes: DataFrame, max_rounds: int = 200) -> Data
     then shortcuts every label to its own label (pointer jumping), which
     makes long chains converge in a logarithmic number of rounds.  Labels
     are checkpointed to the shared folder every round to cut the lineage.
+    All joins are merge joins: broadcasts would pass through the driver,
+    several in every round.
     On convergence every id carries the smallest id of its component.
     """
     spark = clientes.sparkSession
@@ -213,26 +215,24 @@ def customer_identity_groups(clientes: DataFrame, max_rounds: int = 200) -> Data
     labels = ids.select("id_cliente", F.col("id_cliente").alias("label")).checkpoint(eager=True)
     converged = False
     for _ in range(max_rounds):
-        key_label = edges.join(labels, "id_cliente").groupBy("k").agg(F.min("label").alias("kl"))
-        via_keys = edges.join(key_label, "k").groupBy("id_cliente").agg(F.min("kl").alias("nl"))
-        step = labels.join(via_keys, "id_cliente", "left").select(
-            "id_cliente", F.least("label", F.coalesce("nl", "label")).alias("label")
+        key_label = edges.join(labels.hint("merge"), "id_cliente").groupBy("k").agg(F.min("label").alias("kl"))
+        via_keys = edges.join(key_label.hint("merge"), "k").groupBy("id_cliente").agg(F.min("kl").alias("nl"))
+        step = labels.join(via_keys.hint("merge"), "id_cliente", "left").select(
+            "id_cliente", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old")
         )
         parent = step.select(F.col("id_cliente").alias("label"), F.col("label").alias("pl"))
-        jumped = step.join(parent, "label", "left").select(
-            "id_cliente", F.least("label", F.coalesce("pl", "label")).alias("label")
+        jumped = step.join(parent.hint("merge"), "label", "left").select(
+            "id_cliente", F.least("label", F.coalesce("pl", "label")).alias("label"), "old"
         ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id_cliente").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             converged = True
             break
     if not converged:
         raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
+    return labels.join(sizes.hint("merge"), "label").select(
         "id_cliente", F.col("label").alias("group_id"), F.col("group_size").cast("long")
     )
 
@@ -250,7 +250,7 @@ def master_records(current: DataFrame, groups: DataFrame) -> DataFrame:
     known = lambda name: F.max(F.when(F.col(name).isNotNull(), F.struct(*order, name))).alias(f"_{name}")
     own = ["nombre", "apellido", "correo", "telefono", "fecha_registro", "estado"]
     place = F.struct(F.col("direccion").isNotNull().alias("has_street"), *order, "direccion", "ciudad", "pais")
-    rows = current.join(groups.select("id_cliente", "group_id"), "id_cliente")
+    rows = current.join(groups.select("id_cliente", "group_id").hint("merge"), "id_cliente")
     merged = rows.groupBy(F.col("group_id").alias("master_id")).agg(
         F.count("*").alias("customers"), *map(known, own), F.max(place).alias("_place"), F.max("updated_at").alias("updated_at")
     )
